@@ -45,7 +45,7 @@ def threshold_prediction(p_up: Column | str, threshold: float = 0.5) -> Column:
 def trade_side(probs: Column | str, threshold: float = 0.6) -> Column:
     """'long' if p_up > threshold, else 'short' if p_down > threshold, else 'none'."""
     p = _c(probs)
-    p_down, p_up = F.element_at(p, 1), F.element_at(p, 3)
+    p_down, p_up = F.try_element_at(p, F.lit(1)), F.try_element_at(p, F.lit(3))
     return (F.when(above(p_up, threshold), F.lit("long"))
             .when(above(p_down, threshold), F.lit("short")).otherwise(F.lit("none")))
 
