@@ -54,24 +54,24 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
             for r in rows if r["kind"] in ("intensifier", "negator")}
     wmap = _literal_map(sorted(words.items()), "string", "double")
     mmap = _literal_map(sorted(mods.items()), "string", "double")
-    arr = letter_digit_words(F.col(text))
-
-    def score_at(i):
-        w = F.element_at(arr, i)
-        prev = F.when(i > 1, F.element_at(arr, F.greatest(i - 1, F.lit(1))))
+    # Each array is its own column, computed once per row: higher-order functions get no
+    # common-subexpression elimination, so an expression used inside a lambda would be
+    # re-evaluated for every element.
+    with_words = texts.withColumn("_w", letter_digit_words(F.col(text)))
+    with_prev = with_words.withColumn(
+        "_p", F.concat(F.array(F.lit(None).cast("string")), F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0)))))
+
+    def score(w, p):
         base = F.try_element_at(wmap, w)
-        mult = F.coalesce(F.try_element_at(mmap, prev), F.lit(1.0))
+        mult = F.coalesce(F.try_element_at(mmap, p), F.lit(1.0))
         return F.when(base.isNotNull(), F.least(F.greatest(base * mult, F.lit(-1.0)), F.lit(1.0)))
 
-    idx = F.sequence(F.lit(1), F.greatest(F.size(arr), F.lit(1)))
-    scores = F.filter(F.transform(F.when(F.size(arr) > 0, idx).otherwise(F.array().cast("array<int>")), score_at),
-                      lambda s: s.isNotNull())
-    return (texts.withColumn("_scores", scores)
-            .withColumn("n_matched", F.size("_scores").cast("bigint"))
+    scored = with_prev.withColumn("_scores", F.filter(F.zip_with("_w", "_p", score), lambda v: v.isNotNull()))
+    return (scored.withColumn("n_matched", F.size("_scores").cast("bigint"))
             .withColumn("polarity", F.when(F.col("n_matched") > 0,
-                                           F.aggregate("_scores", F.lit(0.0), lambda a, s: a + s) / F.col("n_matched"))
+                                           F.aggregate("_scores", F.lit(0.0), lambda a, v: a + v) / F.col("n_matched"))
                         .otherwise(F.lit(0.0)))
-            .drop("_scores"))
+            .drop("_w", "_p", "_scores"))
 
 
 def _polarity_by_join(texts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
@@ -156,38 +156,54 @@ def piece_lookup(word_pieces: DataFrame) -> tuple[Column, list[str], dict, int]:
 def _encode_word(word: Column, names: list[str], unk_piece: str, longest: int) -> Column:
     """Greedy longest-match pieces of one word; one unknown piece if it cannot be covered.
 
-    Membership tests use ``isin`` over the piece names, which Spark plans as a hash set.
+    At each position the candidate lengths are tried from the longest down and the search
+    stops at the first piece found (``coalesce`` evaluates lazily). Membership tests use
+    ``isin`` over the piece names, which Spark plans as a hash set.
     """
     n = F.length(word)
     init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("pieces"),
                     F.lit(False).alias("bad"))
 
+    def piece_at(pos: Column, length: Column) -> Column:
+        prefix = F.when(pos == 0, F.lit("")).otherwise(F.lit("##"))
+        return F.concat(prefix, F.substring(word, pos + 1, length))
+
     def step(acc, _):
         pos = acc["pos"]
-        prefix = F.when(pos == 0, F.lit("")).otherwise(F.lit("##"))
         top = F.least(n - pos, F.lit(longest))
-        cands = F.filter(F.sequence(F.greatest(top, F.lit(1)), F.lit(1), F.lit(-1)),
-                         lambda L: F.concat(prefix, F.substring(word, pos + 1, L)).isin(names))
-        L = F.try_element_at(cands, F.lit(1))
-        advanced = F.struct((pos + L).alias("pos"),
-                            F.array_append(acc["pieces"], F.concat(prefix, F.substring(word, pos + 1, L))).alias("pieces"),
-                            F.lit(False).alias("bad"))
-        failed = F.struct(pos.alias("pos"), acc["pieces"].alias("pieces"), F.lit(True).alias("bad"))
-        return F.when(acc["bad"] | (pos >= n), acc).when(L.isNull(), failed).otherwise(advanced)
-
-    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step)
-    return F.when((n > MAX_WORD_CHARS) | folded["bad"], F.array(F.lit(unk_piece))).otherwise(folded["pieces"])
-
-
-def subword_encode(text: Column, pieces: Column, names: list[str], special: dict, longest: int,
-                   max_length: int = 128):
-    """(input_ids, attention_mask) of fixed length: [CLS] pieces [SEP], padded with [PAD]."""
-    words = subword_pre_tokens(text)
+        found = F.aggregate(F.sequence(F.greatest(top, F.lit(1)), F.lit(1), F.lit(-1)), F.lit(None).cast("int"),
+                            lambda hit, L: F.coalesce(hit, F.when(piece_at(pos, L).isin(names), L)))
+
+        def advance(L):
+            return (F.when(L.isNull(), F.struct(pos.alias("pos"), acc["pieces"].alias("pieces"), F.lit(True).alias("bad")))
+                    .otherwise(F.struct((pos + L).alias("pos"),
+                                        F.array_append(acc["pieces"], piece_at(pos, L)).alias("pieces"),
+                                        F.lit(False).alias("bad"))))
+
+        # The match length is bound once through a one-element array, so it is not re-searched.
+        moved = F.element_at(F.transform(F.array(found), advance), 1)
+        return F.when(acc["bad"] | (pos >= n), acc).otherwise(moved)
+
+    def finish(acc):
+        return F.when((n > MAX_WORD_CHARS) | acc["bad"], F.array(F.lit(unk_piece))).otherwise(acc["pieces"])
+
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step, finish)
+
+
+def subword_encode(texts: DataFrame, text: str, pieces: Column, names: list[str], special: dict,
+                   longest: int, max_length: int = 128) -> DataFrame:
+    """Adds ``input_ids`` and ``attention_mask`` of fixed length: [CLS] pieces [SEP], then [PAD].
+
+    The piece ids are computed once into a column and both outputs are read from it.
+    """
+    words = subword_pre_tokens(F.col(text))
     chosen = F.flatten(F.transform(words, lambda w: _encode_word(w, names, "[UNK]", longest)))
     body = F.transform(F.slice(chosen, 1, max_length - 2), lambda p: F.try_element_at(pieces, p))
     seq = F.concat(F.array(F.lit(special["[CLS]"]).cast("bigint")), body,
                    F.array(F.lit(special["[SEP]"]).cast("bigint")))
-    real = F.size(seq)
-    input_ids = F.concat(seq, F.array_repeat(F.lit(special["[PAD]"]).cast("bigint"), F.lit(max_length) - real))
-    mask = F.concat(F.array_repeat(F.lit(1), real), F.array_repeat(F.lit(0), F.lit(max_length) - real))
-    return input_ids, mask
+    with_seq = texts.withColumn("_seq", seq).withColumn("_real", F.size("_seq"))
+    pad = F.lit(max_length) - F.col("_real")
+    return (with_seq
+            .withColumn("input_ids", F.concat("_seq", F.array_repeat(F.lit(special["[PAD]"]).cast("bigint"), pad)))
+            .withColumn("attention_mask", F.concat(F.array_repeat(F.lit(1), F.col("_real")), F.array_repeat(F.lit(0), pad)))
+            .drop("_seq", "_real"))

@@ -9,14 +9,14 @@ from newsimpact.functions.text import compose_text
 from newsimpact.operators import textops
 from newsimpact.plans.common import news_rows
 from newsimpact.sources import news as news_src
-from newsimpact.sources.tables import load
+from newsimpact.sources.tables import load, spread
 
 SEQUENCE_LENGTH = 100
 SUBWORD_LENGTH = 128
 
 
 def _all_lines(spark: SparkSession, root: str) -> DataFrame:
-    rows = news_rows(spark, root, ["line_no", "title", "description"])
+    rows = spread(news_rows(spark, root, ["line_no", "title", "description"]))
     return rows.select("line_no", compose_text("title", "description").alias("text"))
 
 
@@ -58,5 +58,5 @@ def pad_tokens(spark: SparkSession, root: str, maxlen: int = SEQUENCE_LENGTH) ->
 def subword_encode(spark: SparkSession, root: str, max_length: int = SUBWORD_LENGTH) -> DataFrame:
     """Subword ids and attention mask of length 128 for every line, from the piece table."""
     pieces, names, special, longest = textops.piece_lookup(load(spark, root, "word_pieces", ["piece_id", "piece"]))
-    ids, mask = textops.subword_encode(F.col("text"), pieces, names, special, longest, max_length)
-    return _all_lines(spark, root).select("line_no", ids.alias("input_ids"), mask.alias("attention_mask"))
+    encoded = textops.subword_encode(_all_lines(spark, root), "text", pieces, names, special, longest, max_length)
+    return encoded.select("line_no", "input_ids", "attention_mask")

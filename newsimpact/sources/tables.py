@@ -17,3 +17,16 @@ def load(spark: SparkSession, root: str, name: str, columns: list[str] | None =
     """Read table ``name`` from folder ``root``, keeping only ``columns`` if given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than there are cores.
+
+    CPU-heavy per-row work (tokenising, subword encoding) on a table stored as a few large
+    row groups would otherwise run in a handful of tasks. On large inputs the scan already
+    has more partitions than cores and this is a no-op, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
