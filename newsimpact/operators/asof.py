@@ -9,10 +9,11 @@ it into an equi-join:
    forward match from just after the previous bar up to its own time, and so on. The
    intervals of one series never overlap, so every event matches at most one bar.
 2. Each interval is cut into fixed time buckets, giving one row per (series key, bucket)
-   that the interval touches. The open interval at either end of a series is extended to the
-   first or last bucket that any bar reaches.
-3. Each event computes its bucket (clipped to that same range) and is joined on
-   (series key, bucket), keeping the candidate whose interval contains the event's time.
+   that the interval touches. The open interval at either end of a series stops at the
+   bucket of that series' first or last bar.
+3. Each event computes its bucket, clipped to its own series' first and last bucket (a
+   one-row-per-series table), and is joined on (series key, bucket), keeping the candidate
+   whose interval contains the event's time.
 
 The join key spreads a hot series over all its buckets, so one busy instrument does not land
 in a single task, and each event meets only the one or two intervals that touch its bucket.
@@ -81,36 +82,37 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_on: str, right_on: str,
     if clash:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
 
-    key_cols = [f"_k{i}" for i in range(len(keys))]
-    series = Window.partitionBy(*key_cols).orderBy("_r") if keys else Window.orderBy("_r")
+    # With no series key every row belongs to one series, named by a constant key.
+    key_exprs = [F.col(k) for k in keys] or [F.lit(0)]
+    key_cols = [f"_k{i}" for i in range(len(key_exprs))]
+    series = Window.partitionBy(*key_cols).orderBy("_r")
     bars = (right.where(F.col(right_on).isNotNull())
-            .select(*[F.col(k).alias(kc) for k, kc in zip(keys, key_cols)],
+            .select(*[e.alias(kc) for e, kc in zip(key_exprs, key_cols)],
                     *[F.col(c).alias(renamed[c]) for c in payload],
                     F.unix_micros(F.col(right_on)).alias("_r"))
             .withColumn("_prev", F.lag("_r").over(series))
             .withColumn("_next", F.lead("_r").over(series)))
 
-    # Range of buckets any interval can reach: the buckets of the first and last bar overall.
-    # Two scalars come back to the driver; the bars themselves never do.
-    edge = right.agg(F.min(F.unix_micros(F.col(right_on))).alias("lo"),
-                     F.max(F.unix_micros(F.col(right_on))).alias("hi")).first()
-    if edge is None or edge["lo"] is None:
-        lo_bucket = hi_bucket = 0
-    else:
-        lo_bucket, hi_bucket = edge["lo"] // width, edge["hi"] // width
-
+    # Each interval covers the buckets from its lower to its upper end; the open end of a
+    # series' first or last bar stops at that bar's own bucket.
+    own = F.floor(F.col("_r") / F.lit(width)).cast("long")
     _, lo, hi = _bounds(direction, F.lit(0), F.col("_r"), F.col("_prev"), F.col("_next"))
-    first_b = F.coalesce(F.floor(lo / F.lit(width)).cast("long"), F.lit(lo_bucket))
-    last_b = F.coalesce(F.floor(hi / F.lit(width)).cast("long"), F.lit(hi_bucket))
+    first_b = F.coalesce(F.floor(lo / F.lit(width)).cast("long"), own)
+    last_b = F.coalesce(F.floor(hi / F.lit(width)).cast("long"), own)
     expanded = bars.withColumn("_bx", F.explode(F.sequence(F.least(first_b, last_b), last_b)))
 
+    # Each series' first and last bucket: one row per series. An event outside that range is
+    # moved to its nearest end, where the series' open-ended first or last interval lies.
+    edges = bars.groupBy(*key_cols).agg(F.min(own).alias("_lo_b"), F.max(own).alias("_hi_b"))
     l_us = F.unix_micros(F.col(left_on))
-    clipped = F.least(F.greatest(F.floor(l_us / F.lit(width)).cast("long"), F.lit(lo_bucket)),
-                      F.lit(hi_bucket))
-    events = left.withColumn("_t", l_us).withColumn("_bl", clipped)
+    events = (left.select("*", *[e.alias(f"_e{i}") for i, e in enumerate(key_exprs)], l_us.alias("_t"))
+              .join(edges, [F.col(f"_e{i}") == F.col(kc) for i, kc in enumerate(key_cols)], "left")
+              .drop(*key_cols))
+    clipped = F.least(F.greatest(F.floor(F.col("_t") / F.lit(width)).cast("long"), F.col("_lo_b")), F.col("_hi_b"))
+    events = events.withColumn("_bl", clipped)
 
     cond, _, _ = _bounds(direction, F.col("_t"), F.col("_r"), F.col("_prev"), F.col("_next"))
-    on = [F.col(k) == F.col(f"_k{i}") for i, k in enumerate(keys)] + [F.col("_bl") == F.col("_bx")]
+    on = [F.col(f"_e{i}") == F.col(kc) for i, kc in enumerate(key_cols)] + [F.col("_bl") == F.col("_bx")]
     joined = events.join(expanded, on=_and_all(on + [cond]), how=how)
     return joined.select(*left.columns, *[renamed[c] for c in payload])
 
