@@ -40,6 +40,15 @@ def news_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/news").select(*news_src.NEWS_COLUMNS)
 
 
+def news_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed news lines that cannot enter the canonical table, with their raw time.
+
+    A data team watches this table: a jump in its size means a vendor changed its time
+    format or started sending junk.
+    """
+    return news_src.quarantined_news(news_rows(spark, root, ["line_no", "symbol", "published_at", "ingested_at"]))
+
+
 def timestamp_coerce(spark: SparkSession, root: str) -> DataFrame:
     """Every line's publication time parsed to UTC, with an ok flag for lines that fail."""
     return news_src.timestamp_report(news_rows(spark, root, ["line_no", "published_at"]))

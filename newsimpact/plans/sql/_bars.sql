@@ -10,7 +10,8 @@ bars_typed AS (
         try_cast(Open AS DOUBLE) AS open, try_cast(High AS DOUBLE) AS high,
         try_cast(Low AS DOUBLE) AS low, try_cast(Close AS DOUBLE) AS close,
         try_cast(Volume AS BIGINT) AS volume,
-        regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2}') AS is_date
+        regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2}') AS is_date,
+        Open AS raw_open, High AS raw_high, Low AS raw_low, Close AS raw_close, Volume AS raw_volume
     FROM price_rows
 ),
 bars AS (
