@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newsimpact.plans import bars, matching, news, signals, text
+from newsimpact.plans import bars, feeds, matching, news, signals, text
 
 
 def plan_text(df) -> str:
@@ -13,7 +13,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [matching.flagship_rows, matching.asof_nearest, matching.paired_dataset,
                                  bars.technical_indicators, signals.backtest_trades, text.sentiment_polarity,
-                                 text.subword_encode, news.latest_news_topk])
+                                 text.subword_encode, news.latest_news_topk, feeds.symbol_keyword_tag,
+                                 feeds.news_source_fallback, feeds.symbol_rows, signals.market_summary])
 def test_no_python_or_cartesian(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
