@@ -1,11 +1,11 @@
 """Exact train/test splits without a global sort in one task.
 
 A split needs each row's position in some total order. ``row_number`` over the whole table
-would run in a single task, so positions are computed in two levels instead: rows are put in
-ordered buckets (by hour of time, or by the top bits of a hash), each bucket is counted, a
-running sum over that small table of counts gives every bucket's offset, and the rank inside
-the bucket is added to it. Buckets of time spread across the whole span, and hash buckets are
-uniform, so no bucket holds more than its share.
+would run in a single task, so positions are computed from buckets instead: rows are put in
+ordered buckets (by second of time, or by the top 20 bits of a hash), each bucket is counted,
+a running sum over the counts gives every bucket's offset, and the rank inside the bucket is
+added to it. A bucket holds the rows of one second or one hash range, so even a burst of news
+in one hour is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,21 +15,33 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKET_BITS = 10
+HASH_BUCKET_BITS = 20
+# Fine buckets are grouped 4096 to a coarse bucket for the two-level running sum.
+COARSE_SHIFT = 12
+MICROS_PER_SECOND = 1_000_000
 
 
 def positions(df: DataFrame, bucket: Column, order: list[Column], by: list[str] | None = None,
               name: str = "_position") -> DataFrame:
     """1-based position of each row in the order (by..., bucket, order...), within ``by``.
 
-    ``bucket`` must be monotone in the order, so that sorting by bucket first keeps the order.
+    ``bucket`` must be a non-negative integer monotone in the order, so that sorting by bucket
+    first keeps the order. Buckets are counted, a running sum gives each bucket's offset, and
+    each row adds its rank inside its bucket. The running sum is two-level: within groups of
+    4096 consecutive buckets, then across groups, so no window holds more than one group of
+    counts and the rank window holds only one bucket's rows.
     """
     keys = list(by or [])
     with_b = df.withColumn("_bucket", bucket)
-    counts = with_b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a few thousand at most, so the running sum is cheap.
-    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    counts = (with_b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_group", F.shiftright("_bucket", COARSE_SHIFT)))
+    within = Window.partitionBy(*keys, "_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    fine = counts.withColumn("_in_group", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    groups = counts.groupBy(*keys, "_group").agg(F.sum("_n").alias("_gn"))
+    across = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = groups.withColumn("_before", F.coalesce(F.sum("_gn").over(across), F.lit(0))).drop("_gn")
+    offsets = (fine.join(group_offsets, [*keys, "_group"], "inner")
+               .select(*keys, "_bucket", (F.col("_before") + F.col("_in_group")).alias("_offset")))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     ranked = with_b.withColumn("_rank", F.row_number().over(inner))
     return (ranked.join(offsets, [*keys, "_bucket"], "inner")
@@ -42,14 +54,19 @@ def seeded_hash(seed: int, key: str) -> Column:
 
 
 def _hash_bucket(h: Column) -> Column:
-    return F.shiftright(h, 64 - HASH_BUCKET_BITS)
+    # The top bits of the hash as a non-negative bucket number, monotone in the signed hash.
+    return F.shiftright(h, 64 - HASH_BUCKET_BITS) + F.lit(1 << (HASH_BUCKET_BITS - 1))
+
+
+def _second_bucket(time: str) -> Column:
+    return F.floor(F.unix_micros(F.col(time)) / F.lit(MICROS_PER_SECOND)).cast("long") + F.lit(1 << 40)
 
 
 def temporal_split(df: DataFrame, time: str, tiebreak: str, test_size: float = 0.2) -> DataFrame:
     """The oldest floor(N * (1 - test_size)) rows are 'train', the rest 'test'."""
     n = df.count()
     n_train = math.floor(n * (1 - test_size))
-    pos = positions(df, F.date_trunc("hour", F.col(time)), [F.col(time), F.col(tiebreak)])
+    pos = positions(df, _second_bucket(time), [F.col(time), F.col(tiebreak)])
     return pos.withColumn("split", F.when(F.col("_position") <= n_train, "train").otherwise("test")).drop("_position")
 
 
