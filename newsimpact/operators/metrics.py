@@ -93,6 +93,20 @@ def cross_entropy(rows: DataFrame, by, probabilities: str = "probabilities", act
         F.avg((F.col(actual) == F.col(predicted)).cast("double")).alias("accuracy"))
 
 
+def binary_cross_entropy(rows: DataFrame, by, probability: str = "p_up", actual: str = "actual",
+                         threshold: float = 0.5) -> DataFrame:
+    """Per key: n, mean binary cross-entropy of one up-probability, and accuracy at ``threshold``.
+
+    The probability is clipped to [1e-7, 1 - 1e-7] before the logarithm.
+    """
+    keys = _keys(by)
+    p = F.least(F.greatest(F.col(probability), F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))
+    y = F.col(actual).cast("double")
+    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    hit = ((F.col(probability) > threshold).cast("int") == F.col(actual)).cast("double")
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"), F.avg(hit).alias("accuracy"))
+
+
 def class_weights(labels: DataFrame, label: str = "label") -> DataFrame:
     """Balanced weights N / (K * n_c) keyed by label; absent labels get no row."""
     counts = labels.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))

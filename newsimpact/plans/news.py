@@ -67,13 +67,23 @@ def clean_text(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("line_no", clean_expr(compose_expr("title", "description")).alias("clean"))
 
 
+def within_lookback(news: DataFrame, as_of: dt.datetime, days: int, from_midnight: bool = False,
+                    time: str = "news_ts") -> DataFrame:
+    """Rows with start <= time <= as_of, start = as_of - days, or that day's 00:00 UTC.
+
+    ``as_of`` is always a parameter; the clock is never read.
+    """
+    lo = as_of - dt.timedelta(days=days)
+    if from_midnight:
+        lo = lo.replace(hour=0, minute=0, second=0, microsecond=0)
+    return news.where(F.col(time).between(F.lit(lo), F.lit(as_of)))
+
+
 def lookback_filter(spark: SparkSession, root: str, as_of: dt.datetime = LOOKBACK_AS_OF,
-                    days: int = LOOKBACK_DAYS) -> DataFrame:
-    """News with as_of - days <= news_ts <= as_of; repeats stay."""
+                    days: int = LOOKBACK_DAYS, from_midnight: bool = False) -> DataFrame:
+    """News with as_of - days <= news_ts <= as_of (or from that day's midnight); repeats stay."""
     news = canonical_news(spark, root)
-    lo = as_of - dt.timedelta(days=days)
-    return (news.where(F.col("news_ts").between(F.lit(lo), F.lit(as_of)))
-            .select("news_id", "symbol", "news_ts", "text"))
+    return within_lookback(news, as_of, days, from_midnight).select("news_id", "symbol", "news_ts", "text")
 
 
 def keyword_filter(spark: SparkSession, root: str, phrases: list[str] = FILTER_PHRASES) -> DataFrame:

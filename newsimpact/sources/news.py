@@ -38,6 +38,20 @@ def canonical_news(news_rows: DataFrame) -> DataFrame:
             .select(*NEWS_COLUMNS))
 
 
+def require_news_time(news_rows: DataFrame) -> DataFrame:
+    """Strict form of the time coercion: parsed lines, or an error naming the first bad line.
+
+    For inputs that must be clean (a curated file rather than a vendor feed); the check is
+    one aggregate that returns a single row.
+    """
+    parsed = with_news_time(news_rows)
+    bad = parsed.where(F.col("news_ts").isNull()).agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
+    row = bad.first()
+    if row["n"]:
+        raise ValueError(f"{row['n']} news lines have no parseable publication time; first is line {row['first']}")
+    return parsed
+
+
 def quarantined_news(news_rows: DataFrame) -> DataFrame:
     """Lines whose publication time is null, empty or of any unaccepted form."""
     return (with_news_time(news_rows).where(F.col("news_ts").isNull())

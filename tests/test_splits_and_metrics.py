@@ -86,3 +86,10 @@ def test_confusion_and_report(spark):
     rep = {r["row"]: r for r in metrics.classification_report(rows, "model").collect()}
     assert rep["0"]["precision"] == 1.0 and rep["0"]["recall"] == 0.5
     assert rep["2"]["precision"] == pytest.approx(2 / 3) and rep["accuracy"]["f1"] == 0.75
+
+
+def test_binary_cross_entropy(spark):
+    rows = spark.createDataFrame([(0.9, 1), (0.2, 0), (0.6, 0)], "p_up double, actual int")
+    r = metrics.binary_cross_entropy(rows, None).first()
+    want = -(math.log(0.9) + math.log(0.8) + math.log(0.4)) / 3
+    assert r["n"] == 3 and r["loss"] == pytest.approx(want) and r["accuracy"] == pytest.approx(2 / 3)
