@@ -49,7 +49,9 @@ def fit_text_model(spark: SparkSession, root: str) -> tuple[str, PipelineModel,
     folder = run_folder(spark, "text_model")
     text_rows(spark, root).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    model = mops.text_pipeline().fit(rows.where(F.col("split") == "train"))
+    # A fixed row order inside each partition fixes the order of the optimiser's sums, so a
+    # refit on the same rows gives the same model on any cluster.
+    model = mops.text_pipeline().fit(rows.where(F.col("split") == "train").sortWithinPartitions("news_id"))
     model.write().save(f"{folder}/model")
     return f"{folder}/model", model, rows
 
@@ -148,7 +150,8 @@ def fit_multimodal(spark: SparkSession, root: str) -> tuple[str, PipelineModel,
     train = rows.where(F.col("split") == "train")
     stats = sequences.collect_stats(sequences.scaling_stats(train))
     weights = metrics.class_weights(train, "label").select("label", "weight")
-    weighted = train.join(F.broadcast(weights), "label", "inner")
+    # One row per label: a bounded table, broadcast to the training rows.
+    weighted = train.join(F.broadcast(weights), "label", "inner").sortWithinPartitions("news_id")
     model = mops.multimodal_pipeline(stats, SEQUENCE_BARS).fit(weighted)
     model.write().save(f"{folder}/model")
     return f"{folder}/model", model, rows

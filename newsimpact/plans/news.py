@@ -30,14 +30,16 @@ FILTER_PHRASES = ["bullion", "oro", "rate path", "EUR-USD"]
 def news_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Canonical typed news, written as a table; unparseable lines go to a quarantine.
 
-    Each run writes to its own fresh folder, so a rerun replaces the result instead of
-    appending to it. The returned table is the one read back from storage.
+    The landed lines are read and parsed once: canonical and quarantined lines are written in
+    one pass, told apart by a ``status`` partition column. Each run writes to its own fresh
+    folder, so a rerun replaces the result instead of appending to it. The returned table is
+    the one read back from storage.
     """
     rows = news_rows(spark, root)
     folder = run_folder(spark, "news_ingest")
-    news_src.canonical_news(rows).write.parquet(f"{folder}/news")
-    news_src.quarantined_news(rows).write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/news").select(*news_src.NEWS_COLUMNS)
+    news_src.sorted_lines(rows).write.partitionBy("status").parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    return lines.where(F.col("status") == "ok").select(*news_src.NEWS_COLUMNS)
 
 
 def news_quarantine(spark: SparkSession, root: str) -> DataFrame:
