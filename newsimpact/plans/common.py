@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,31 @@ def matching_news(spark: SparkSession, root: str) -> DataFrame:
     return news_src.news_for_matching(news_rows(spark, root))
 
 
-def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly bars keyed by (symbol, bar_ts)."""
+def raw_time_range(lo: dt.datetime, hi: dt.datetime) -> F.Column:
+    """A pre-filter on the landed ``Datetime`` text for bars with lo <= bar_ts <= hi.
+
+    Bar times start with the local date, ``yyyy-MM-dd``, and vendor offsets are within a day
+    of UTC, so the text lies between the date a day before ``lo`` and the date two days after
+    ``hi``. The comparison is on the stored column, so Parquet skips row groups outside it;
+    the exact test on the parsed time still follows.
+    """
+    start = (lo - dt.timedelta(days=1)).strftime("%Y-%m-%d")
+    stop = (hi + dt.timedelta(days=2)).strftime("%Y-%m-%d")
+    return (F.col("Datetime") >= F.lit(start)) & (F.col("Datetime") < F.lit(stop))
+
+
+def hourly_bars(spark: SparkSession, root: str, between: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Hourly bars keyed by (symbol, bar_ts), optionally only those within ``between``."""
     ensure_job_settings(spark)
     prices = load(spark, root, "price_rows", PRICE_COLUMNS).where(F.col("interval") == "1h")
+    if between is not None:
+        prices = prices.where(raw_time_range(*between))
     instruments = load(spark, root, "instruments", ["symbol", "ticker"])
-    return bar_src.ingest_bars(prices, instruments, allow_dates=False).select(
+    bars = bar_src.ingest_bars(prices, instruments, allow_dates=False).select(
         "symbol", "bar_ts", "open", "high", "low", "close", "volume")
+    if between is not None:
+        bars = bars.where(F.col("bar_ts").between(F.lit(between[0]), F.lit(between[1])))
+    return bars
 
 
 def all_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -123,9 +123,7 @@ def chronological_head(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) ->
 def last_price(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
                days: int = LAST_PRICE_DAYS) -> DataFrame:
     """Per symbol, the close of the latest hourly bar within the days before as_of."""
-    bars = hourly_bars(spark, root)
-    lo = as_of - dt.timedelta(days=days)
-    recent = bars.where(F.col("bar_ts").between(F.lit(lo), F.lit(as_of)))
+    recent = hourly_bars(spark, root, between=(as_of - dt.timedelta(days=days), as_of))
     return (recent.groupBy("symbol")
             .agg(F.max_by(F.struct("bar_ts", "close"), "bar_ts").alias("b"))
             .select("symbol", "b.bar_ts", "b.close"))

@@ -157,8 +157,7 @@ def sentiment_rows(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_A
     scores = model_scores(spark, root).where(
         F.col("probabilities").isNotNull() & F.col("scored_at").between(F.lit(lo), F.lit(as_of)))
     classes = _class_counts(scores, ["symbol"])
-    bars = hourly_bars(spark, root).where(
-        F.col("bar_ts").between(F.lit(as_of - dt.timedelta(days=price_days)), F.lit(as_of)))
+    bars = hourly_bars(spark, root, between=(as_of - dt.timedelta(days=price_days), as_of))
     last = bars.groupBy("symbol").agg(F.max_by("close", "bar_ts").alias("last_price"))
     report = articles.join(classes, "symbol", "full").join(last, "symbol", "left")
     counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ["n_articles", "bullish", "bearish", "neutral"]}

@@ -26,6 +26,11 @@ def test_range_scan_pushes_filters(spark, small_dir):
     assert "PushedFilters" in plan and "EURUSD=X" in plan
 
 
+def test_time_window_reaches_bar_scan(spark, small_dir):
+    plan = plan_text(news.last_price(spark, small_dir))
+    assert "GreaterThanOrEqual(Datetime" in plan and "LessThan(Datetime" in plan
+
+
 def test_news_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(news.timestamp_coerce(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
