@@ -8,6 +8,7 @@ from newsimpact.plans import bars, feeds, matching, news, signals, text
 
 
 def plan_text(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
