@@ -18,7 +18,8 @@ def plan_text(df) -> str:
                                  feeds.news_source_fallback, feeds.symbol_rows, signals.market_summary])
 def test_no_python_or_cartesian(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
         assert bad not in plan, bad
 
 
