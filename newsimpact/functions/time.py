@@ -25,7 +25,7 @@ BAR_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _cast_ts(text: Column) -> Column:
-    return F.try_cast(text, "timestamp") if hasattr(F, "try_cast") else text.try_cast("timestamp")
+    return text.try_cast("timestamp")
 
 
 def _iso(col: Column, pattern: str = ISO_INSTANT) -> Column:

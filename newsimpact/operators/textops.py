@@ -48,7 +48,7 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
     """
     rows = _bounded_rows(lexicon.select(F.lower("term").alias("term"), "score", "kind"))
     if rows is None:
-        return _polarity_by_join(texts, lexicon, key, text)
+        return polarity_by_join(texts, lexicon, key, text)
     words = {r["term"]: float(r["score"]) for r in rows if r["kind"] == "word"}
     mods = {r["term"]: (float(r["score"]) if r["kind"] == "intensifier" else NEGATOR_FACTOR)
             for r in rows if r["kind"] in ("intensifier", "negator")}
@@ -74,7 +74,7 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
             .drop("_w", "_p", "_scores"))
 
 
-def _polarity_by_join(texts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
+def polarity_by_join(texts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
     """Join-based polarity for a lexicon too large for a literal map."""
     lex = lexicon.select(F.lower("term").alias("term"), "score", "kind")
     words = lex.where(F.col("kind") == "word").select(F.col("term").alias("_w"), F.col("score").alias("_base"))

@@ -28,7 +28,8 @@ def finite_number(col: str) -> F.Column:
 RAW_CELLS = ["Datetime", "Open", "High", "Low", "Close", "Volume"]
 
 
-def _typed(price_rows: DataFrame, allow_dates: bool = True) -> DataFrame:
+def typed_lines(price_rows: DataFrame, allow_dates: bool = True) -> DataFrame:
+    """Landed lines with bar_ts, open, high, low, close (finite or null) and volume typed."""
     # Spark resolves names without case, so the raw cells are renamed before typed columns
     # named open, high, ... are added.
     raw = price_rows.select("ticker", "interval", *[F.col(c).alias(f"raw_{c.lower()}") for c in RAW_CELLS])
@@ -38,7 +39,8 @@ def _typed(price_rows: DataFrame, allow_dates: bool = True) -> DataFrame:
         F.col("raw_volume").try_cast("bigint").alias("volume"))
 
 
-def _valid(_unused=None) -> F.Column:
+def is_bar() -> F.Column:
+    """True for a typed line whose time and four prices all parsed."""
     return F.col("bar_ts").isNotNull() & F.col("open").isNotNull() & F.col("high").isNotNull() \
         & F.col("low").isNotNull() & F.col("close").isNotNull()
 
@@ -52,7 +54,7 @@ def ingest_bars(price_rows: DataFrame, instruments: DataFrame,
     rows = price_rows
     if intervals is not None:
         rows = rows.where(F.col("interval").isin(intervals))
-    typed = _typed(rows, allow_dates).where(_valid(None))
+    typed = typed_lines(rows, allow_dates).where(is_bar())
     inst = instruments.select("symbol", "ticker")
     winners = (typed.groupBy("ticker", "interval", "bar_ts")
                .agg(F.min(F.struct("raw_datetime", *PRICE_FIELDS, "volume")).alias("w"))
@@ -62,10 +64,10 @@ def ingest_bars(price_rows: DataFrame, instruments: DataFrame,
 
 def quarantined_bars(price_rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Lines failing the time or a price, or whose ticker is not an instrument, with raw cells."""
-    typed = _typed(price_rows)
+    typed = typed_lines(price_rows)
     known = instruments.select("ticker").distinct().withColumn("_known", F.lit(True))
     marked = typed.join(known, "ticker", "left")
-    bad = ~_valid(None) | F.col("_known").isNull()
+    bad = ~is_bar() | F.col("_known").isNull()
     reason = (F.when(F.col("bar_ts").isNull(), F.lit("time"))
               .when(F.col("_known").isNull(), F.lit("ticker")).otherwise(F.lit("price")))
     return (marked.where(bad)

@@ -60,7 +60,7 @@ def test_polarity_rules(spark):
                                      ("not", -1.0, "negator")], "term string, score double, kind string")
     texts = spark.createDataFrame([(1, "Very good"), (2, "not GOOD"), (3, "good, bad"), (4, "nothing here"),
                                    (5, "very very good"), (6, "extremely great"), (7, "")], "id long, text string")
-    for scored in (textops.polarity(texts, lexicon, "id"), textops._polarity_by_join(texts, lexicon, "id", "text")):
+    for scored in (textops.polarity(texts, lexicon, "id"), textops.polarity_by_join(texts, lexicon, "id", "text")):
         got = {r["id"]: (r["polarity"], r["n_matched"]) for r in scored.collect()}
         assert got[1] == (pytest.approx(0.75), 1) and got[2] == (pytest.approx(-0.25), 1)
         assert got[3] == (pytest.approx(-0.05), 2) and got[4] == (0.0, 0) and got[7] == (0.0, 0)
