@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 DIRECTIONS = ("backward", "forward", "forward_strict", "nearest")
 DEFAULT_BUCKET_SECONDS = 3600
+# The per-series bounds table (one row per series) is broadcast up to this many series.
+BROADCAST_SERIES = 200_000
 
 
 def _as_list(by: str | list[str] | None) -> list[str]:
@@ -61,7 +63,8 @@ def _bounds(direction: str, t: Column, r: Column, prev: Column, nxt: Column):
 
 def asof_join(left: DataFrame, right: DataFrame, *, left_on: str, right_on: str,
               by: str | list[str] | None = None, direction: str = "backward", how: str = "left",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, right_prefix: str = "") -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, right_prefix: str = "",
+              series_bound: int | None = None) -> DataFrame:
     """Join every ``left`` row to at most one ``right`` row of the same ``by`` key.
 
     ``direction``: 'backward' (greatest ``right_on <= left_on``), 'forward' (least ``>=``),
@@ -104,6 +107,10 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_on: str, right_on: str,
     # Each series' first and last bucket: one row per series. An event outside that range is
     # moved to its nearest end, where the series' open-ended first or last interval lies.
     edges = bars.groupBy(*key_cols).agg(F.min(own).alias("_lo_b"), F.max(own).alias("_hi_b"))
+    if series_bound is None:
+        series_bound = edges.limit(BROADCAST_SERIES + 1).count() if keys else 1
+    if series_bound <= BROADCAST_SERIES:
+        edges = F.broadcast(edges)
     l_us = F.unix_micros(F.col(left_on))
     events = (left.select("*", *[e.alias(f"_e{i}") for i, e in enumerate(key_exprs)], l_us.alias("_t"))
               .join(edges, [F.col(f"_e{i}") == F.col(kc) for i, kc in enumerate(key_cols)], "left")

@@ -64,3 +64,8 @@ def all_bars(spark: SparkSession, root: str) -> DataFrame:
     prices = load(spark, root, "price_rows", PRICE_COLUMNS)
     instruments = load(spark, root, "instruments", ["symbol", "ticker"])
     return bar_src.ingest_bars(prices, instruments)
+
+
+def series_bound(spark: SparkSession, root: str) -> int:
+    """Number of instruments: an upper bound on the number of bar series of one interval."""
+    return load(spark, root, "instruments", ["symbol"]).count()

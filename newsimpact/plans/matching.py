@@ -14,7 +14,7 @@ from newsimpact.functions.labels import direction_label
 from newsimpact.functions.text import compose_text
 from newsimpact.operators.asof import asof_join
 from newsimpact.operators.returns import bracket_match_flags, bracket_return, horizon_return
-from newsimpact.plans.common import canonical_news, hourly_bars, matching_news
+from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
 
 FLAGSHIP_THRESHOLD = 0.0005
 PAIRED_THRESHOLD = 0.0015
@@ -27,7 +27,7 @@ def _asof(spark: SparkSession, root: str, direction: str, columns: list[str]) ->
     news = canonical_news(spark, root).select("news_id", "symbol", "news_ts")
     bars = hourly_bars(spark, root).select("symbol", "bar_ts", *columns)
     return asof_join(news, bars, left_on="news_ts", right_on="bar_ts", by="symbol",
-                     direction=direction, how="left")
+                     direction=direction, how="left", series_bound=series_bound(spark, root))
 
 
 def asof_backward(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +53,7 @@ def asof_nearest(spark: SparkSession, root: str) -> DataFrame:
 def bracket_returns(spark: SparkSession, root: str) -> DataFrame:
     """Move from the last bar at or before each article to the first bar after it."""
     news = canonical_news(spark, root).select("news_id", "symbol", "news_ts")
-    out = bracket_return(news, hourly_bars(spark, root))
+    out = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     return out.select("news_id", "symbol", "news_ts", "b0_ts", "b1_ts", "open", "high", "low",
                       "close", "ret")
 
@@ -61,7 +61,7 @@ def bracket_returns(spark: SparkSession, root: str) -> DataFrame:
 def horizon_returns(spark: SparkSession, root: str, hours: float = HORIZON_HOURS) -> DataFrame:
     """Move from the first close at or after each article to the first close at or after +hours."""
     news = canonical_news(spark, root).select("news_id", "symbol", "news_ts")
-    out = horizon_return(news, hourly_bars(spark, root), hours=hours)
+    out = horizon_return(news, hourly_bars(spark, root), hours=hours, series_bound=series_bound(spark, root))
     return out.select("news_id", "symbol", "news_ts", "entry_ts", "exit_ts", "p0", "p1", "ret")
 
 
@@ -69,7 +69,7 @@ def flagship_rows(spark: SparkSession, root: str) -> DataFrame:
     """The labelled next-bar dataset before it is stored (see ``binary_dataset``)."""
     news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
                                              F.coalesce("title", F.lit("")).alias("text"))
-    moved = bracket_return(news, hourly_bars(spark, root))
+    moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     labelled = moved.withColumn("label", direction_label("ret", FLAGSHIP_THRESHOLD, "neutral_last"))
     return labelled.where(F.col("label").isin(0, 1)).select(*BINARY_COLUMNS, "b0_ts", "ret")
 
@@ -99,7 +99,7 @@ def paired_rows(spark: SparkSession, root: str, hours: float = PAIRED_HOURS,
                 threshold: float = PAIRED_THRESHOLD) -> DataFrame:
     news = matching_news(spark, root).select(
         "news_id", "symbol", "news_ts", compose_text("title", "description").alias("text"), "source", "url")
-    moved = horizon_return(news, hourly_bars(spark, root), hours=hours)
+    moved = horizon_return(news, hourly_bars(spark, root), hours=hours, series_bound=series_bound(spark, root))
     return moved.select("news_id", "symbol", "news_ts", "text", "source", "url",
                         F.col("p0").alias("price_t0"), F.col("p1").alias("price_t"), "ret",
                         direction_label("ret", threshold, "ordinal").alias("label"))
@@ -113,7 +113,7 @@ def paired_dataset(spark: SparkSession, root: str) -> DataFrame:
 def dataset_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: news with a parsed time, those matched to both bars, those beyond the band."""
     news = matching_news(spark, root).select("news_id", "symbol", "news_ts")
-    flagged = bracket_match_flags(news, hourly_bars(spark, root))
+    flagged = bracket_match_flags(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     lab = direction_label("ret", FLAGSHIP_THRESHOLD, "ordinal")
     return (flagged.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("found"),

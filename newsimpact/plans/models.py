@@ -16,7 +16,7 @@ from newsimpact.functions.labels import direction_label
 from newsimpact.functions.text import compose_text
 from newsimpact.operators import metrics, models as mops, sequences, splits
 from newsimpact.operators.returns import bracket_return
-from newsimpact.plans.common import canonical_news, hourly_bars, matching_news
+from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
 from newsimpact.plans.training import SEQUENCE_BARS, TEST_SIZE, flagship_table, sequence_rows
 from newsimpact.session import run_folder
 
@@ -34,7 +34,7 @@ def text_rows(spark: SparkSession, root: str) -> DataFrame:
     """Bracket-return rows with 'title - description' text, ordinal label and a time split."""
     news = matching_news(spark, root).select(
         "news_id", "symbol", "news_ts", compose_text("title", "description").alias("text"))
-    moved = bracket_return(news, hourly_bars(spark, root))
+    moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     labelled = moved.select("news_id", "news_ts", "text",
                             direction_label("ret", LABEL_THRESHOLD, "ordinal").alias("label"))
     return splits.temporal_split(labelled, "news_ts", "news_id", TEST_SIZE)

@@ -13,7 +13,7 @@ from newsimpact.functions.probs import (class_name, first_argmax, recommendation
 from newsimpact.operators import metrics, textops
 from newsimpact.operators.ranking import top_k_per_group
 from newsimpact.operators.returns import horizon_return
-from newsimpact.plans.common import canonical_news, hourly_bars
+from newsimpact.plans.common import canonical_news, hourly_bars, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS, TOP_K, LAST_PRICE_DAYS
 from newsimpact.session import ensure_job_settings, run_folder
 from newsimpact.sources.tables import load
@@ -60,7 +60,8 @@ def trades(spark: SparkSession, root: str, threshold: float = TRADE_THRESHOLD,
                .select("score_id", "symbol", "model", F.col("scored_at").alias("t0"),
                        trade_side("probabilities", threshold).alias("side"))
                .where(F.col("side") != "none"))
-    priced = horizon_return(signals, hourly_bars(spark, root), on="t0", hours=hours)
+    priced = horizon_return(signals, hourly_bars(spark, root), on="t0", hours=hours,
+                            series_bound=series_bound(spark, root))
     signed = F.when(F.col("side") == "long", F.col("ret")).otherwise(-F.col("ret"))
     return priced.select("score_id", "symbol", "model", "t0", "side", F.col("p0").alias("price_t0"),
                          F.col("p1").alias("price_exit"), signed.alias("ret"))
@@ -86,7 +87,8 @@ def evaluation_rows(spark: SparkSession, root: str) -> DataFrame:
     scores = model_scores(spark, root).where(
         F.col("probabilities").isNotNull()
         & F.forall("probabilities", lambda x: x.isNotNull() & ~F.isnan(x)))
-    priced = horizon_return(scores, hourly_bars(spark, root), on="scored_at", hours=EVAL_HOURS)
+    priced = horizon_return(scores, hourly_bars(spark, root), on="scored_at", hours=EVAL_HOURS,
+                            series_bound=series_bound(spark, root))
     return priced.select("score_id", "model", "probabilities",
                          direction_label("ret", EVAL_THRESHOLD, "ordinal").alias("actual"),
                          first_argmax("probabilities").alias("predicted"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsimpact.functions.time import parse_bar_time
+from newsimpact.sources.tables import bounded_broadcast
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 BAR_COLUMNS = ["symbol", "ticker", "interval", "bar_ts", "open", "high", "low", "close", "volume"]
@@ -55,7 +56,7 @@ def ingest_bars(price_rows: DataFrame, instruments: DataFrame,
     if intervals is not None:
         rows = rows.where(F.col("interval").isin(intervals))
     typed = typed_lines(rows, allow_dates).where(is_bar())
-    inst = instruments.select("symbol", "ticker")
+    inst = bounded_broadcast(instruments.select("symbol", "ticker"))
     winners = (typed.groupBy("ticker", "interval", "bar_ts")
                .agg(F.min(F.struct("raw_datetime", *PRICE_FIELDS, "volume")).alias("w"))
                .select("ticker", "interval", "bar_ts", *[F.col(f"w.{c}").alias(c) for c in PRICE_FIELDS + ["volume"]]))
@@ -65,7 +66,7 @@ def ingest_bars(price_rows: DataFrame, instruments: DataFrame,
 def quarantined_bars(price_rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Lines failing the time or a price, or whose ticker is not an instrument, with raw cells."""
     typed = typed_lines(price_rows)
-    known = instruments.select("ticker").distinct().withColumn("_known", F.lit(True))
+    known = bounded_broadcast(instruments.select("ticker").distinct().withColumn("_known", F.lit(True)))
     marked = typed.join(known, "ticker", "left")
     bad = ~is_bar() | F.col("_known").isNull()
     reason = (F.when(F.col("bar_ts").isNull(), F.lit("time"))

@@ -7,6 +7,7 @@ scan, so Parquet reads only what a job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,3 +31,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+# Lookup tables up to this many rows are broadcast once their size has been counted.
+BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``limit`` rows, else unchanged.
+
+    The count stops at ``limit + 1`` rows, so checking a large table costs little; a table
+    above the limit is joined by shuffle instead.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
