@@ -127,3 +127,26 @@ def last_price(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF
     return (recent.groupBy("symbol")
             .agg(F.max_by(F.struct("bar_ts", "close"), "bar_ts").alias("b"))
             .select("symbol", "b.bar_ts", "b.close"))
+
+
+LATE_AFTER_HOURS = 48.0
+
+
+def news_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long after publication each symbol's news lands: the basis of a lateness limit.
+
+    Per symbol, over lines whose time parses: lines, mean, median, 90th and 99th percentile
+    and maximum of ingested_at - news_ts in minutes, and the share landing over two days
+    late. Percentiles are approximate (a mergeable sketch, relative rank error 1e-4), so a
+    symbol carrying a large share of all lines is summarised without gathering its values.
+    """
+    news = canonical_news(spark, root)
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("news_ts")) / 60_000_000.0
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], 10_000)
+    return (news.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(lag).alias("mean_minutes"), q.alias("_q"),
+                 F.max(lag).alias("max_minutes"),
+                 F.avg((lag > LATE_AFTER_HOURS * 60).cast("double")).alias("share_late"))
+            .select("symbol", "n", "mean_minutes", F.col("_q")[0].alias("p50_minutes"),
+                    F.col("_q")[1].alias("p90_minutes"), F.col("_q")[2].alias("p99_minutes"),
+                    "max_minutes", "share_late"))

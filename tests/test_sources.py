@@ -43,3 +43,23 @@ def test_lookback_from_midnight(spark):
     as_of = dt.datetime(2025, 4, 1, 12)
     assert within_lookback(df, as_of, 7).count() == 1
     assert within_lookback(df, as_of, 7, from_midnight=True).count() == 2
+
+
+def test_news_latency_against_pandas(spark, small_dir):
+    import numpy as np
+
+    from newsimpact.plans import news as news_jobs
+    from newsimpact.plans.common import canonical_news
+
+    got = {r["symbol"]: r for r in news_jobs.news_latency(spark, small_dir).collect()}
+    frame = canonical_news(spark, small_dir).select("symbol", "news_ts", "ingested_at").toPandas()
+    frame["lag"] = (frame["ingested_at"] - frame["news_ts"]).dt.total_seconds() / 60.0
+    assert set(got) == set(frame["symbol"])
+    for sym, part in frame.groupby("symbol"):
+        r, lags = got[sym], np.sort(part["lag"].to_numpy())
+        assert r["n"] == len(lags) and r["max_minutes"] == pytest.approx(lags.max())
+        assert r["mean_minutes"] == pytest.approx(lags.mean())
+        assert r["share_late"] == pytest.approx(float((lags > 48 * 60).mean()))
+        # The approximate median is an element whose rank is within one of the exact one.
+        rank = int(np.searchsorted(lags, r["p50_minutes"], side="left"))
+        assert abs(rank - (len(lags) - 1) / 2) <= 1.5
