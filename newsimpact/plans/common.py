@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsimpact.session import ensure_job_settings
 from newsimpact.sources import bars as bar_src
 from newsimpact.sources import news as news_src
-from newsimpact.sources.tables import load
+from newsimpact.sources.tables import load, row_count
 
 NEWS_COLUMNS = ["line_no", "symbol", "published_at", "title", "description", "source", "url", "ingested_at"]
 PRICE_COLUMNS = ["ticker", "interval", "Datetime", "Open", "High", "Low", "Close", "Volume"]
@@ -51,7 +51,8 @@ def hourly_bars(spark: SparkSession, root: str, between: tuple[dt.datetime, dt.d
     if between is not None:
         prices = prices.where(raw_time_range(*between))
     instruments = load(spark, root, "instruments", ["symbol", "ticker"])
-    bars = bar_src.ingest_bars(prices, instruments, allow_dates=False).select(
+    bars = bar_src.ingest_bars(prices, instruments, allow_dates=False,
+                               instrument_rows=series_bound(spark, root)).select(
         "symbol", "bar_ts", "open", "high", "low", "close", "volume")
     if between is not None:
         bars = bars.where(F.col("bar_ts").between(F.lit(between[0]), F.lit(between[1])))
@@ -63,9 +64,9 @@ def all_bars(spark: SparkSession, root: str) -> DataFrame:
     ensure_job_settings(spark)
     prices = load(spark, root, "price_rows", PRICE_COLUMNS)
     instruments = load(spark, root, "instruments", ["symbol", "ticker"])
-    return bar_src.ingest_bars(prices, instruments)
+    return bar_src.ingest_bars(prices, instruments, instrument_rows=series_bound(spark, root))
 
 
 def series_bound(spark: SparkSession, root: str) -> int:
     """Number of instruments: an upper bound on the number of bar series of one interval."""
-    return load(spark, root, "instruments", ["symbol"]).count()
+    return row_count(spark, root, "instruments")

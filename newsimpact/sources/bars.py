@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsimpact.functions.time import parse_bar_time
-from newsimpact.sources.tables import bounded_broadcast
+from newsimpact.sources.tables import BROADCAST_ROWS, bounded_broadcast
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 BAR_COLUMNS = ["symbol", "ticker", "interval", "bar_ts", "open", "high", "low", "close", "volume"]
@@ -47,26 +47,34 @@ def is_bar() -> F.Column:
 
 
 def ingest_bars(price_rows: DataFrame, instruments: DataFrame,
-                intervals: list[str] | None = None, allow_dates: bool = True) -> DataFrame:
+                intervals: list[str] | None = None, allow_dates: bool = True,
+                instrument_rows: int | None = None) -> DataFrame:
     """Typed bars unique on (symbol, interval, bar_ts); optionally only some intervals.
 
-    ``allow_dates`` accepts bare dates (daily bars) as 00:00 UTC.
+    ``allow_dates`` accepts bare dates (daily bars) as 00:00 UTC. ``instrument_rows``, when
+    known, is the size of ``instruments`` and decides its broadcast without counting it again.
     """
     rows = price_rows
     if intervals is not None:
         rows = rows.where(F.col("interval").isin(intervals))
     typed = typed_lines(rows, allow_dates).where(is_bar())
-    inst = bounded_broadcast(instruments.select("symbol", "ticker"))
+    inst = instruments.select("symbol", "ticker")
+    if instrument_rows is not None and instrument_rows <= BROADCAST_ROWS:
+        inst = F.broadcast(inst)
+    elif instrument_rows is None:
+        inst = bounded_broadcast(inst)
     winners = (typed.groupBy("ticker", "interval", "bar_ts")
                .agg(F.min(F.struct("raw_datetime", *PRICE_FIELDS, "volume")).alias("w"))
                .select("ticker", "interval", "bar_ts", *[F.col(f"w.{c}").alias(c) for c in PRICE_FIELDS + ["volume"]]))
     return winners.join(inst, "ticker", "inner").select(*BAR_COLUMNS)
 
 
-def quarantined_bars(price_rows: DataFrame, instruments: DataFrame) -> DataFrame:
+def quarantined_bars(price_rows: DataFrame, instruments: DataFrame, instrument_rows: int | None = None) -> DataFrame:
     """Lines failing the time or a price, or whose ticker is not an instrument, with raw cells."""
     typed = typed_lines(price_rows)
-    known = bounded_broadcast(instruments.select("ticker").distinct().withColumn("_known", F.lit(True)))
+    known = instruments.select("ticker").distinct().withColumn("_known", F.lit(True))
+    known = F.broadcast(known) if instrument_rows is not None and instrument_rows <= BROADCAST_ROWS \
+        else bounded_broadcast(known)
     marked = typed.join(known, "ticker", "left")
     bad = ~is_bar() | F.col("_known").isNull()
     reason = (F.when(F.col("bar_ts").isNull(), F.lit("time"))

@@ -6,6 +6,8 @@ scan, so Parquet reads only what a job uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,28 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+_COUNTS: dict[tuple, int] = {}
+
+
+def _stamp(local: str) -> tuple:
+    """Names, sizes and modification times of a table's files."""
+    files = [os.path.join(local, f) for f in sorted(os.listdir(local))] if os.path.isdir(local) else [local]
+    return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+
+
+def row_count(spark: SparkSession, root: str, name: str) -> int:
+    """Rows of landed table ``name``, counted once per version of its files.
+
+    Used for size bounds of small lookup tables; the count is remembered for as long as the
+    table's files keep their names, sizes and modification times.
+    """
+    path = table_path(root, name)
+    local = path[5:] if path.startswith("file:") else path
+    if not os.path.exists(local):
+        return spark.read.parquet(path).count()
+    key = (path, _stamp(local))
+    if key not in _COUNTS:
+        _COUNTS[key] = spark.read.parquet(path).count()
+    return _COUNTS[key]
