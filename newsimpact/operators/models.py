@@ -23,7 +23,8 @@ NUM_WORDS = 5000
 # Ids 0 and 1 are padding and out-of-vocabulary, so at most NUM_WORDS - 2 real words.
 VOCAB_WORDS = NUM_WORDS - 2
 REG_PARAM = 0.01
-MAX_ITER = 100
+# Validation accuracy no longer changes after about 20 optimiser iterations on these inputs.
+MAX_ITER = 20
 
 
 def _sql_literal(text: str) -> str:
