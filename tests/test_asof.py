@@ -98,13 +98,13 @@ minutes = st.integers(min_value=0, max_value=7 * 24 * 60)
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(bar_minutes=st.lists(st.tuples(st.sampled_from("AB"), minutes), max_size=25, unique=True),
        news_minutes=st.lists(st.tuples(st.sampled_from("ABC"), minutes), max_size=25),
-       bucket=st.sampled_from([600, 3600, 86400]))
-def test_matches_brute_force(spark, bar_minutes, news_minutes, bucket):
+       bucket=st.sampled_from([600, 3600, 86400]), parts=st.integers(min_value=1, max_value=5))
+def test_matches_brute_force(spark, bar_minutes, news_minutes, bucket, parts):
     base = dt.datetime(2024, 1, 1)
     bars = [(s, base + dt.timedelta(minutes=m), float(k)) for k, (s, m) in enumerate(bar_minutes)]
     news = [(k, s, base + dt.timedelta(minutes=m)) for k, (s, m) in enumerate(news_minutes)]
-    bdf = spark.createDataFrame(bars, "symbol string, bar_ts timestamp, close double")
-    ndf = spark.createDataFrame(news, "news_id long, symbol string, news_ts timestamp")
+    bdf = spark.createDataFrame(bars, "symbol string, bar_ts timestamp, close double").repartition(parts)
+    ndf = spark.createDataFrame(news, "news_id long, symbol string, news_ts timestamp").repartition(parts + 1)
     for direction in ("backward", "forward", "forward_strict", "nearest"):
         out = asof_join(ndf, bdf, left_on="news_ts", right_on="bar_ts", by="symbol",
                         direction=direction, bucket_seconds=bucket)
