@@ -119,3 +119,32 @@ def dataset_funnel(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("found"),
                  F.count("ret").alias("matched"),
                  F.count(F.when(lab != 1, F.lit(1))).alias("kept")))
+
+
+# Labelling thresholds compared by the sensitivity report.
+SENSITIVITY_THRESHOLDS = [0.0003, 0.0005, 0.001, 0.0015, 0.002]
+
+
+def threshold_sensitivity(spark: SparkSession, root: str,
+                          thresholds: list[float] = SENSITIVITY_THRESHOLDS) -> DataFrame:
+    """Per symbol and threshold, how many next-bar moves are up, flat and down.
+
+    Shows how much of the flagship dataset a labelling threshold keeps. One aggregation
+    counts every threshold at once (partial counts are combined before the shuffle), and the
+    per-threshold columns are then unpivoted into rows.
+    """
+    moved = bracket_returns(spark, root).select("symbol", "ret")
+    aggs = []
+    for i, thr in enumerate(thresholds):
+        lab = direction_label("ret", thr, "ordinal")
+        aggs += [F.count(F.when(lab == 2, F.lit(1))).alias(f"up_{i}"),
+                 F.count(F.when(lab == 1, F.lit(1))).alias(f"flat_{i}"),
+                 F.count(F.when(lab == 0, F.lit(1))).alias(f"down_{i}")]
+    wide = moved.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), *aggs)
+    per = F.explode(F.array(*[F.struct(F.lit(float(thr)).alias("threshold"), F.col(f"up_{i}").alias("up"),
+                                       F.col(f"flat_{i}").alias("flat"), F.col(f"down_{i}").alias("down"))
+                              for i, thr in enumerate(thresholds)]))
+    return (wide.select("symbol", "n", per.alias("t"))
+            .select("symbol", F.col("t.threshold").alias("threshold"), "n", F.col("t.up").alias("up"),
+                    F.col("t.flat").alias("flat"), F.col("t.down").alias("down"),
+                    (F.col("t.flat") / F.col("n")).alias("share_flat")))
