@@ -35,11 +35,17 @@ def news_ingest(spark: SparkSession, root: str) -> DataFrame:
     folder, so a rerun replaces the result instead of appending to it. The returned table is
     the one read back from storage.
     """
-    rows = news_rows(spark, root)
-    folder = run_folder(spark, "news_ingest")
+    canonical, _ = write_news_lines(spark, news_rows(spark, root), run_folder(spark, "news_ingest"))
+    return canonical
+
+
+def write_news_lines(spark: SparkSession, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed landed lines below ``folder`` in one pass; returns (canonical, quarantine)."""
     news_src.sorted_lines(rows).write.partitionBy("status").parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    return lines.where(F.col("status") == "ok").select(*news_src.NEWS_COLUMNS)
+    canonical = lines.where(F.col("status") == "ok").select(*news_src.NEWS_COLUMNS)
+    quarantine = lines.where(F.col("status") == "quarantine").select("line_no", "published_at", "symbol", "ingested_at")
+    return canonical, quarantine
 
 
 def news_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -56,14 +56,15 @@ def sorted_lines(news_rows: DataFrame) -> DataFrame:
     """Every landed line once, parsed: canonical columns plus the raw time and a ``status``.
 
     ``status`` is 'ok' for lines that enter the canonical table and 'quarantine' for lines
-    whose publication time does not parse (their canonical columns are null).
+    whose publication time does not parse (their canonical columns are null); ``line_no`` and
+    the raw ``published_at`` identify a quarantined line.
     """
     parsed = with_news_time(news_rows)
     ok = F.col("news_ts").isNotNull()
     blank = {c: F.when(ok, F.coalesce(F.col(c), F.lit(""))) for c in ["title", "description", "source", "url"]}
     return parsed.select(
         F.col("line_no").alias("news_id"), "symbol", "news_ts", *[blank[c].alias(c) for c in blank],
-        F.when(ok, compose_text("title", "description")).alias("text"), "ingested_at", "published_at",
+        F.when(ok, compose_text("title", "description")).alias("text"), "ingested_at", "line_no", "published_at",
         F.when(ok, F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"))
 
 

@@ -63,3 +63,14 @@ def test_news_latency_against_pandas(spark, small_dir):
         # The approximate median is an element whose rank is within one of the exact one.
         rank = int(np.searchsorted(lags, r["p50_minutes"], side="left"))
         assert abs(rank - (len(lags) - 1) / 2) <= 1.5
+
+
+def test_news_lines_split_once(spark, odd_dir, tmp_path):
+    from newsimpact.plans import news as news_jobs
+    from newsimpact.sources.tables import load
+
+    rows = load(spark, odd_dir, "news_rows")
+    canonical, quarantine = news_jobs.write_news_lines(spark, rows, str(tmp_path / "news"))
+    assert canonical.count() + quarantine.count() == rows.count()
+    want = {r["line_no"] for r in news_src.quarantined_news(rows).collect()}
+    assert {r["line_no"] for r in quarantine.collect()} == want and want
