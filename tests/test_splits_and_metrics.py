@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newsimpact.functions.probs import first_argmax, recommendation, trade_side
@@ -93,3 +95,17 @@ def test_binary_cross_entropy(spark):
     r = metrics.binary_cross_entropy(rows, None).first()
     want = -(math.log(0.9) + math.log(0.8) + math.log(0.4)) / 3
     assert r["n"] == 3 and r["loss"] == pytest.approx(want) and r["accuracy"] == pytest.approx(2 / 3)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(offsets=st.lists(st.integers(min_value=0, max_value=5_000_000), min_size=1, max_size=60),
+       parts=st.integers(min_value=1, max_value=6))
+def test_temporal_split_is_exact_with_ties(spark, offsets, parts):
+    # Offsets in microseconds within a few seconds, so many rows share a second or an instant.
+    start = dt.datetime(2025, 1, 6, 12)
+    rows = [(i, start + dt.timedelta(microseconds=o)) for i, o in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "news_id long, news_ts timestamp").repartition(parts)
+    got = sides(splits.temporal_split(df, "news_ts", "news_id", 0.2))
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    n_train = math.floor(len(rows) * 0.8)
+    assert got == {r[0]: ("train" if k < n_train else "test") for k, r in enumerate(order)}
