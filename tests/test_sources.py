@@ -74,3 +74,20 @@ def test_news_lines_split_once(spark, odd_dir, tmp_path):
     assert canonical.count() + quarantine.count() == rows.count()
     want = {r["line_no"] for r in news_src.quarantined_news(rows).collect()}
     assert {r["line_no"] for r in quarantine.collect()} == want and want
+
+
+def test_partitioned_csv_replaces_only_written_symbols(spark, tmp_path):
+    # Made-up dataset rows for two symbols; a third symbol has no rows and gets no folder.
+    schema = csv_src.DATASET_SCHEMA
+    t = dt.datetime(2025, 4, 20, 10)
+    first = spark.createDataFrame([("EURUSD=X", t, 'a, "b"', "s", None, 1.0, 1.1, 0.1, 2, "EURUSD"),
+                                   ("GC=F", t, "oro\nline", "s", "u", 2.0, 2.0, 0.0, 1, "XAUUSD")], schema)
+    target = str(tmp_path / "csv")
+    csv_src.write_partitioned_csv(first, target, "symbol")
+    assert sorted(p.name for p in (tmp_path / "csv").iterdir() if p.is_dir()) == ["symbol=EURUSD", "symbol=XAUUSD"]
+    again = spark.createDataFrame([("EURUSD=X", t, "c", "s", None, 1.0, 0.9, -0.1, 0, "EURUSD")], schema)
+    csv_src.write_partitioned_csv(again, target, "symbol")
+    back = {(r["symbol"], r["text"]) for r in csv_src.read_dataset_csv(spark, target).collect()}
+    assert back == {("EURUSD", "c"), ("XAUUSD", "oro\nline")}
+    header = next((tmp_path / "csv" / "symbol=XAUUSD").glob("part-*")).read_text().splitlines()[0]
+    assert header.startswith("ticker,news_ts,text")
