@@ -12,8 +12,8 @@ from newsimpact.functions.probs import (class_name, first_argmax, recommendation
                                         threshold_prediction, trade_side)
 from newsimpact.operators import metrics, textops
 from newsimpact.operators.ranking import top_k_per_group
-from newsimpact.operators.returns import horizon_return
-from newsimpact.plans.common import canonical_news, hourly_bars, series_bound
+from newsimpact.operators.returns import bracket_return, horizon_return
+from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS, TOP_K, LAST_PRICE_DAYS
 from newsimpact.session import ensure_job_settings, run_folder
 from newsimpact.sources.tables import load
@@ -179,6 +179,36 @@ def sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def polarity_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: how closely headline polarity tracks the next-bar return.
+
+    Every article's title is scored by the lexicon rules of ``sentiment_polarity`` and paired
+    with its bracket return (close of the last hourly bar at or before the article to the close
+    of the first bar after it; small moves are kept, unlike the labelled datasets). Per symbol:
+    articles, Pearson correlation of polarity and return (null when either is constant, so
+    there is nothing to correlate), and the count and mean return of positive and negative
+    headlines, plus the mean return of neutral ones. A correlation near zero says the lexicon
+    carries no next-bar signal for that symbol.
+    """
+    news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
+                                             F.coalesce("title", F.lit("")).alias("text"))
+    moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
+    lexicon = load(spark, root, "lexicon", ["term", "score", "kind"])
+    scored = textops.polarity(moved.select("news_id", "symbol", "text", "ret"), lexicon, "news_id")
+    pos, neg = F.col("polarity") > 0, F.col("polarity") < 0
+    varied = (F.stddev_pop("polarity") > 0) & (F.stddev_pop("ret") > 0)
+    # Partial aggregation per task before the exchange on symbol: a symbol holding a large
+    # share of all articles still sends one small row per task.
+    return scored.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.when(varied, F.corr("polarity", "ret")).alias("correlation"),
+        F.count(F.when(pos, 1)).alias("n_positive"),
+        F.count(F.when(neg, 1)).alias("n_negative"),
+        F.avg(F.when(pos, F.col("ret"))).alias("mean_ret_positive"),
+        F.avg(F.when(neg, F.col("ret"))).alias("mean_ret_negative"),
+        F.avg(F.when(F.col("polarity") == 0, F.col("ret"))).alias("mean_ret_neutral"))
+
+
 def polarity_vs_direction(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship label: rows, mean headline polarity and share of positive headlines."""
     from newsimpact.plans.matching import flagship_rows
