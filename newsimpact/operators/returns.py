@@ -47,6 +47,26 @@ def bracket_match_flags(events: DataFrame, bars: DataFrame, *, on: str = "news_t
         "ret", F.when(ok, F.try_divide(F.col("b1_close") - F.col("b0_close"), F.col("b0_close"))))
 
 
+def bar_path_returns(events: DataFrame, bars: DataFrame, *, steps: int, on: str = "news_ts",
+                     by: str = "symbol", bar_ts: str = "bar_ts", bucket_seconds: int = 3600,
+                     series_bound: int | None = None) -> DataFrame:
+    """Adds b0_ts, b0_close and ``path``: for k = 1..steps, the return from the close of the last
+    bar at or before each event to the close k bars later (null where the series ends first).
+
+    All k later closes come from one window pass over each series, so the bars are sorted
+    once whatever ``steps`` is. Events without an earlier bar or with a zero base close drop.
+    """
+    series = Window.partitionBy(by).orderBy("b0_ts")
+    right = bars.select(by, F.col(bar_ts).alias("b0_ts"), F.col("close").alias("b0_close"))
+    right = right.withColumn("_later", F.array(*[F.lead("b0_close", k).over(series) for k in range(1, steps + 1)]))
+    matched = asof_join(events, right, left_on=on, right_on="b0_ts", by=by, direction="backward",
+                        how="inner", bucket_seconds=bucket_seconds, series_bound=series_bound)
+    base = F.col("b0_close")
+    return (matched.where(base != 0)
+            .withColumn("path", F.transform("_later", lambda c: F.try_divide(c - base, base)))
+            .drop("_later"))
+
+
 def horizon_return(events: DataFrame, bars: DataFrame, *, on: str = "news_ts", by: str = "symbol",
                    hours: float = 1.0, bar_ts: str = "bar_ts", price: str = "close",
                    bucket_seconds: int = 3600, series_bound: int | None = None) -> DataFrame:

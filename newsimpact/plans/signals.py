@@ -12,7 +12,7 @@ from newsimpact.functions.probs import (class_name, first_argmax, recommendation
                                         threshold_prediction, trade_side)
 from newsimpact.operators import metrics, textops
 from newsimpact.operators.ranking import top_k_per_group
-from newsimpact.operators.returns import bracket_return, horizon_return
+from newsimpact.operators.returns import bar_path_returns, bracket_return, horizon_return
 from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS, TOP_K, LAST_PRICE_DAYS
 from newsimpact.session import ensure_job_settings, run_folder
@@ -22,6 +22,7 @@ TRADE_THRESHOLD = 0.6
 HOLD_HOURS = 24.0
 EVAL_HOURS = 1.0
 EVAL_THRESHOLD = 0.0015
+EVENT_STEPS = 6
 
 
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -209,6 +210,32 @@ def polarity_return_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("polarity") == 0, F.col("ret"))).alias("mean_ret_neutral"))
 
 
+def event_study(spark: SparkSession, root: str, steps: int = EVENT_STEPS) -> DataFrame:
+    """Mean cumulative return 1..steps hourly bars after a headline, by headline tone.
+
+    Each article is anchored at the close of the last hourly bar at or before it; its return
+    k bars later is (close k bars on - anchor close) / anchor close. Tone is the sign of the
+    title's lexicon polarity (rules of ``sentiment_polarity``): positive, negative or neutral.
+    Per (tone, bars_after): articles whose series reaches that far, mean return and the share
+    of rises. A gap between the positive and negative paths that widens over the first bars
+    and then flattens shows how fast the market takes in the news.
+    """
+    news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
+                                             F.coalesce("title", F.lit("")).alias("text"))
+    paths = bar_path_returns(news, hourly_bars(spark, root), steps=steps,
+                             series_bound=series_bound(spark, root))
+    lexicon = load(spark, root, "lexicon", ["term", "score", "kind"])
+    scored = textops.polarity(paths.select("news_id", "text", "path"), lexicon, "news_id")
+    tone = (F.when(F.col("polarity") > 0, "positive").when(F.col("polarity") < 0, "negative")
+            .otherwise("neutral"))
+    steps_taken = scored.select(tone.alias("tone"), F.posexplode("path").alias("_k", "ret")) \
+        .where(F.col("ret").isNotNull())
+    # At most three tones times ``steps`` groups: each task sends a handful of partial rows.
+    return steps_taken.groupBy("tone", (F.col("_k") + 1).cast("int").alias("bars_after")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("ret").alias("mean_ret"),
+        F.avg((F.col("ret") > 0).cast("double")).alias("share_up"))
+
+
 def polarity_vs_direction(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship label: rows, mean headline polarity and share of positive headlines."""
     from newsimpact.plans.matching import flagship_rows

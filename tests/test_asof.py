@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from newsimpact.operators.asof import asof_join
-from newsimpact.operators.returns import bracket_return, horizon_return
+from newsimpact.operators.returns import bar_path_returns, bracket_return, horizon_return
 
 DAY = dt.datetime(2024, 3, 5)
 
@@ -109,3 +109,23 @@ def test_matches_brute_force(spark, bar_minutes, news_minutes, bucket, parts):
         out = asof_join(ndf, bdf, left_on="news_ts", right_on="bar_ts", by="symbol",
                         direction=direction, bucket_seconds=bucket)
         assert closes(out) == brute(news, bars, direction), direction
+
+
+def test_bar_path_returns(spark):
+    t0 = dt.datetime(2024, 1, 2, 10)
+    hour = dt.timedelta(hours=1)
+    bars = spark.createDataFrame(
+        [("A", t0, 100.0), ("A", t0 + hour, 101.0), ("A", t0 + 2 * hour, 99.0), ("A", t0 + 3 * hour, 104.0),
+         ("Z", t0, 0.0), ("Z", t0 + hour, 5.0)],
+        "symbol string, bar_ts timestamp, close double")
+    news = spark.createDataFrame(
+        [(1, "A", t0 + dt.timedelta(minutes=30)),  # anchored at the first bar
+         (2, "A", t0 + 2 * hour),                  # exactly on a bar: that bar is the anchor
+         (3, "A", t0 - hour),                      # before every bar: no anchor
+         (4, "Z", t0 + dt.timedelta(minutes=5))],  # zero base close: dropped
+        "news_id int, symbol string, news_ts timestamp")
+    got = {r["news_id"]: r["path"] for r in bar_path_returns(news, bars, steps=3).collect()}
+    assert set(got) == {1, 2}
+    assert got[1] == pytest.approx([0.01, -0.01, 0.04])
+    assert got[2][0] == pytest.approx(5.0 / 99.0)
+    assert got[2][1:] == [None, None]
