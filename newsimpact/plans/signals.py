@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsimpact.functions.labels import direction_label
@@ -236,6 +236,35 @@ def event_study(spark: SparkSession, root: str, steps: int = EVENT_STEPS) -> Dat
         F.avg((F.col("ret") > 0).cast("double")).alias("share_up"))
 
 
+def news_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and UTC day with hourly bars: headlines, bars, realized volatility, day return.
+
+    Hourly returns run from each bar's predecessor in the series (which may lie on an earlier
+    day) to the bar; a zero predecessor close gives no return. Realized volatility is the
+    square root of the day's summed squared hourly returns; the day return runs from the last
+    close of the previous day with bars to the day's last close. Headlines are the articles
+    published that day (0 when none). Read side by side, the columns show whether busy news
+    days are also volatile ones.
+    """
+    bars = hourly_bars(spark, root)
+    prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_ts"))
+    hourly = bars.select("symbol", F.to_date("bar_ts").alias("day"), "bar_ts", "close",
+                         F.when(prev != 0, F.try_divide(F.col("close") - prev, prev)).alias("r"))
+    # One row per symbol and day from here on, so the day-over-day window and the join with the
+    # headline counts work on a table that grows with days traded, not with bars or articles.
+    daily = hourly.groupBy("symbol", "day").agg(
+        F.count(F.lit(1)).alias("bars"), F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("realized_vol"),
+        F.max_by("close", "bar_ts").alias("day_close"))
+    prev_close = F.lag("day_close").over(Window.partitionBy("symbol").orderBy("day"))
+    daily = daily.withColumn("day_return", F.when(prev_close != 0,
+                                                  F.try_divide(F.col("day_close") - prev_close, prev_close)))
+    counts = (canonical_news(spark, root).groupBy("symbol", F.to_date("news_ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("headlines")))
+    return (daily.join(counts, ["symbol", "day"], "left")
+            .select("symbol", "day", F.coalesce("headlines", F.lit(0)).alias("headlines"), "bars",
+                    "realized_vol", "day_return"))
+
+
 def polarity_vs_direction(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship label: rows, mean headline polarity and share of positive headlines."""
     from newsimpact.plans.matching import flagship_rows
