@@ -265,6 +265,28 @@ def news_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
                     "realized_vol", "day_return"))
 
 
+def source_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per news source: how much the next hourly bar moves after its articles.
+
+    Each article's bracket return (close of the last hourly bar at or before it to the close
+    of the first bar after it) is grouped by the source named on the line ('' when none). Per
+    source: articles matched, symbols covered, mean absolute return, share of moves beyond the
+    labelling band and mean signed return. A source whose articles precede larger moves than
+    others carries more price information, or publishes sooner.
+    """
+    from newsimpact.plans.matching import FLAGSHIP_THRESHOLD
+    news = canonical_news(spark, root).select("news_id", "symbol", "news_ts", "source")
+    moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
+    size = F.abs(F.col("ret"))
+    # The distinct symbol count is planned as a partial aggregate on (source, symbol) first, so
+    # a source carrying most articles still reaches the exchange as a few rows per task.
+    return moved.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("symbol").alias("symbols"),
+        F.avg(size).alias("mean_abs_ret"),
+        F.avg((size > FLAGSHIP_THRESHOLD).cast("double")).alias("share_beyond_band"),
+        F.avg("ret").alias("mean_ret"))
+
+
 def polarity_vs_direction(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship label: rows, mean headline polarity and share of positive headlines."""
     from newsimpact.plans.matching import flagship_rows
