@@ -129,3 +129,36 @@ def test_bar_path_returns(spark):
     assert got[1] == pytest.approx([0.01, -0.01, 0.04])
     assert got[2][0] == pytest.approx(5.0 / 99.0)
     assert got[2][1:] == [None, None]
+
+
+def brute_paths(news, bars, steps):
+    out = {}
+    for i, s, t in news:
+        series = sorted((b, c) for sym, b, c in bars if sym == s)
+        at = [k for k, (b, _) in enumerate(series) if b <= t]
+        if not at or series[at[-1]][1] == 0:
+            continue
+        k0 = at[-1]
+        base = series[k0][1]
+        out[i] = [(series[k0 + k][1] - base) / base if k0 + k < len(series) else None for k in range(1, steps + 1)]
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bar_minutes=st.lists(st.tuples(st.sampled_from("AB"), minutes, st.integers(min_value=0, max_value=3)),
+                            max_size=25, unique_by=lambda x: x[:2]),
+       news_minutes=st.lists(st.tuples(st.sampled_from("ABC"), minutes), max_size=25),
+       steps=st.integers(min_value=1, max_value=4), parts=st.integers(min_value=1, max_value=5))
+def test_bar_paths_match_brute_force(spark, bar_minutes, news_minutes, steps, parts):
+    base = dt.datetime(2024, 1, 1)
+    # Closes of 0 to 3: zero bases, flat moves and repeated prices all occur.
+    bars = [(s, base + dt.timedelta(minutes=m), float(c)) for s, m, c in bar_minutes]
+    news = [(k, s, base + dt.timedelta(minutes=m)) for k, (s, m) in enumerate(news_minutes)]
+    bdf = spark.createDataFrame(bars, "symbol string, bar_ts timestamp, close double").repartition(parts)
+    ndf = spark.createDataFrame(news, "news_id long, symbol string, news_ts timestamp").repartition(parts + 1)
+    got = {r["news_id"]: r["path"] for r in bar_path_returns(ndf, bdf, steps=steps).collect()}
+    want = brute_paths(news, bars, steps)
+    assert set(got) == set(want)
+    for i, path in want.items():
+        assert [x is None for x in got[i]] == [x is None for x in path]
+        assert [x for x in got[i] if x is not None] == pytest.approx([x for x in path if x is not None])
