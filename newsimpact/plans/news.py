@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsimpact.functions.text import clean_text as clean_expr
@@ -25,6 +25,8 @@ PREVIEW_ROWS = 100
 LAST_PRICE_DAYS = 2
 # Phrases searched for by the keyword filter, in the order they are reported.
 FILTER_PHRASES = ["bullion", "oro", "rate path", "EUR-USD"]
+BURST_FACTOR = 3
+BURST_MIN = 3
 
 
 def news_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +158,23 @@ def news_latency(spark: SparkSession, root: str) -> DataFrame:
             .select("symbol", "n", "mean_minutes", F.col("_q")[0].alias("p50_minutes"),
                     F.col("_q")[1].alias("p90_minutes"), F.col("_q")[2].alias("p99_minutes"),
                     "max_minutes", "share_late"))
+
+
+def news_bursts(spark: SparkSession, root: str, factor: int = BURST_FACTOR, least: int = BURST_MIN) -> DataFrame:
+    """Per symbol and UTC hour with headlines: the count, the previous 24 hours' count, a burst flag.
+
+    An hour is a burst when it has at least ``least`` headlines and more than ``factor`` times
+    the mean hourly count of the 24 hours before it (hours without news count as zero). Bursts
+    mark the moments when coverage of an instrument jumps, which is where news-driven moves are
+    looked for first.
+    """
+    counts = (canonical_news(spark, root)
+              .groupBy("symbol", F.date_trunc("hour", "news_ts").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("headlines")))
+    # Windows run over one row per symbol and hour with news, so a symbol's partition grows
+    # with the hours it has been covered, not with the number of articles.
+    prior = (Window.partitionBy("symbol").orderBy(F.unix_seconds("hour"))
+             .rangeBetween(-24 * 3600, -1))
+    with_prior = counts.withColumn("prior_24h", F.coalesce(F.sum("headlines").over(prior), F.lit(0)).cast("bigint"))
+    burst = (F.col("headlines") >= least) & (F.col("headlines") * 24 > F.col("prior_24h") * factor)
+    return with_prior.select("symbol", "hour", "headlines", "prior_24h", burst.alias("burst"))
