@@ -11,6 +11,7 @@ from newsimpact.functions.labels import direction_label
 from newsimpact.functions.probs import (class_name, first_argmax, recommendation as recommend,
                                         threshold_prediction, trade_side)
 from newsimpact.operators import metrics, textops
+from newsimpact.operators.asof import asof_join
 from newsimpact.operators.ranking import top_k_per_group
 from newsimpact.operators.returns import bar_path_returns, bracket_return, horizon_return
 from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
@@ -287,6 +288,33 @@ def source_impact(spark: SparkSession, root: str) -> DataFrame:
         F.avg("ret").alias("mean_ret"))
 
 
+def news_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: the bar move into a headline against the bar move after it.
+
+    Each article is anchored at the last hourly bar at or before it. The move before is from the
+    anchor's predecessor close to the anchor close, the move after from the anchor close to the
+    next bar's close; articles lacking either bar, or with a zero base close, are left out. Per
+    symbol: articles, mean absolute move before and after, and the share of articles whose move
+    after is the larger. A share well under one half says the news mostly reports moves that
+    have already happened.
+    """
+    news = canonical_news(spark, root).select("news_id", "symbol", "news_ts")
+    series = Window.partitionBy("symbol").orderBy("bar_ts")
+    bars = hourly_bars(spark, root).select("symbol", "bar_ts", "close",
+                                           F.lag("close").over(series).alias("prev_close"),
+                                           F.lead("close").over(series).alias("next_close"))
+    anchored = asof_join(news, bars, left_on="news_ts", right_on="bar_ts", by="symbol", direction="backward",
+                         how="inner", series_bound=series_bound(spark, root))
+    close, prev, nxt = F.col("close"), F.col("prev_close"), F.col("next_close")
+    moves = (anchored.where((prev != 0) & (close != 0) & nxt.isNotNull())
+             .select("symbol", F.abs(F.try_divide(close - prev, prev)).alias("before"),
+                     F.abs(F.try_divide(nxt - close, close)).alias("after")))
+    return moves.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("before").alias("mean_abs_before"),
+        F.avg("after").alias("mean_abs_after"),
+        F.avg((F.col("after") > F.col("before")).cast("double")).alias("share_after_larger"))
+
+
 def polarity_vs_direction(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship label: rows, mean headline polarity and share of positive headlines."""
     from newsimpact.plans.matching import flagship_rows
