@@ -15,7 +15,10 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("job", [matching.flagship_rows, matching.asof_nearest, matching.paired_dataset,
                                  bars.technical_indicators, signals.backtest_trades, text.sentiment_polarity,
                                  text.subword_encode, news.latest_news_topk, feeds.symbol_keyword_tag,
-                                 feeds.news_source_fallback, feeds.symbol_rows, signals.market_summary])
+                                 feeds.news_source_fallback, feeds.symbol_rows, signals.market_summary,
+                                 signals.polarity_return_correlation, signals.event_study,
+                                 signals.news_volatility_daily, signals.source_impact, news.news_bursts,
+                                 signals.news_reaction])
 def test_no_python_or_cartesian(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
