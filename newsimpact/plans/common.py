@@ -31,6 +31,12 @@ def matching_news(spark: SparkSession, root: str) -> DataFrame:
     return news_src.news_for_matching(news_rows(spark, root))
 
 
+def headline_news(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed news with id, symbol, time and the title as ``text`` ('' when absent)."""
+    return matching_news(spark, root).select("news_id", "symbol", "news_ts",
+                                             F.coalesce("title", F.lit("")).alias("text"))
+
+
 def raw_time_range(lo: dt.datetime, hi: dt.datetime) -> F.Column:
     """A pre-filter on the landed ``Datetime`` text for bars with lo <= bar_ts <= hi.
 

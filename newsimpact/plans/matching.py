@@ -14,7 +14,7 @@ from newsimpact.functions.labels import direction_label
 from newsimpact.functions.text import compose_text
 from newsimpact.operators.asof import asof_join
 from newsimpact.operators.returns import bracket_match_flags, bracket_return, horizon_return
-from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
+from newsimpact.plans.common import canonical_news, headline_news, hourly_bars, matching_news, series_bound
 
 FLAGSHIP_THRESHOLD = 0.0005
 PAIRED_THRESHOLD = 0.0015
@@ -67,8 +67,7 @@ def horizon_returns(spark: SparkSession, root: str, hours: float = HORIZON_HOURS
 
 def flagship_rows(spark: SparkSession, root: str) -> DataFrame:
     """The labelled next-bar dataset before it is stored (see ``binary_dataset``)."""
-    news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
-                                             F.coalesce("title", F.lit("")).alias("text"))
+    news = headline_news(spark, root)
     moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     labelled = moved.withColumn("label", direction_label("ret", FLAGSHIP_THRESHOLD, "neutral_last"))
     return labelled.where(F.col("label").isin(0, 1)).select(*BINARY_COLUMNS, "b0_ts", "ret")

@@ -14,7 +14,7 @@ from newsimpact.operators import metrics, textops
 from newsimpact.operators.asof import asof_join
 from newsimpact.operators.ranking import top_k_per_group
 from newsimpact.operators.returns import bar_path_returns, bracket_return, horizon_return
-from newsimpact.plans.common import canonical_news, hourly_bars, matching_news, series_bound
+from newsimpact.plans.common import canonical_news, headline_news, hourly_bars, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS, TOP_K, LAST_PRICE_DAYS
 from newsimpact.session import ensure_job_settings, run_folder
 from newsimpact.sources.tables import load
@@ -192,8 +192,7 @@ def polarity_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     headlines, plus the mean return of neutral ones. A correlation near zero says the lexicon
     carries no next-bar signal for that symbol.
     """
-    news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
-                                             F.coalesce("title", F.lit("")).alias("text"))
+    news = headline_news(spark, root)
     moved = bracket_return(news, hourly_bars(spark, root), series_bound=series_bound(spark, root))
     lexicon = load(spark, root, "lexicon", ["term", "score", "kind"])
     scored = textops.polarity(moved.select("news_id", "symbol", "text", "ret"), lexicon, "news_id")
@@ -221,8 +220,7 @@ def event_study(spark: SparkSession, root: str, steps: int = EVENT_STEPS) -> Dat
     of rises. A gap between the positive and negative paths that widens over the first bars
     and then flattens shows how fast the market takes in the news.
     """
-    news = matching_news(spark, root).select("news_id", "symbol", "news_ts",
-                                             F.coalesce("title", F.lit("")).alias("text"))
+    news = headline_news(spark, root)
     paths = bar_path_returns(news, hourly_bars(spark, root), steps=steps,
                              series_bound=series_bound(spark, root))
     lexicon = load(spark, root, "lexicon", ["term", "score", "kind"])
