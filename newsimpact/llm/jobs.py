@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsimpact.llm import language, packing, pii, quality, secrets, warc
+from newsimpact.llm import extraction, language, packing, pii, quality, secrets, set_join, warc
 from newsimpact.llm.spans import join_spans
 from newsimpact.session import run_folder
 from newsimpact.sources.tables import load
@@ -97,3 +97,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def word_vocabulary() -> str:
     """The word-level vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds the article."""
+    pages = extraction.extract_text(load(spark, folder, "pages", ["page_id", "url", "html"]))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: 85 percent of their shingles of four words are shared."""
+    return set_join.similar_documents(load(spark, folder, "documents", ["doc_id", "text"]), stored,
+                                      width=4, percent=85)
