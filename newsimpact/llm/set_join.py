@@ -10,10 +10,10 @@ shingles (one-deletion neighbourhoods), as one of these segments differs in one
 
 Some contents are common: an empty segment, or one that lies within a passage that many documents
 share. Bands of large sets therefore get a few segments to spare. A pair then has more keys in
-common than there are spare segments, so common keys can be ignored for a class that has no more
-of them than that. Only classes with more common keys than that, which are members of large groups
-of near copies, are compared by these: first with one member of each group, then all those that
-aren't yet connected with the group's main component. No candidate is ever dropped unchecked.
+common than there are spare segments, so each class can do without that many of its most common
+keys. Most classes have no common key left then; those that have are members of large groups of
+near copies. They are compared with one member of each group first, then only with members of
+components that they aren't connected with. No candidate is ever dropped unchecked.
 
 Every candidate pair is verified on the whole sets. Defined cases: a text with fewer words than a
 shingle has one shingle of all of them; one without words, or null, has none and is linked with
@@ -23,10 +23,11 @@ nothing; rows with the same text are in one component, whatever their keys.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsimpact.llm import hashing
@@ -38,6 +39,8 @@ GROUP = 32
 # Sets that may differ in up to this many shingles use one-deletion neighbourhoods.
 FEW = 3
 LABELS = 160
+# Shingles of sets that are compared with all members of large groups at a time.
+BLOCK = 1 << 20
 
 
 class Bands:
@@ -53,7 +56,7 @@ class Bands:
         # Most shingles in which two similar sets of the band, or of it and the one below, differ.
         self.differ = 2 * self.high * (100 - percent) // (100 + percent)
         self.deletes = (self.differ > 0) & (self.differ <= FEW)
-        self.spare = np.where(self.differ > FEW, self.differ // 20 + 2, 0)
+        self.spare = np.where(self.differ > FEW, self.differ // 10 + 2, 0)
         self.segments = np.where(self.deletes, self.differ // 2 + 1, self.differ + 1 + self.spare)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -170,6 +173,49 @@ def _candidates(keyed: DataFrame) -> DataFrame:
         .mapInArrow(run, "a long, b long, common boolean")
 
 
+def _blocks(queries: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """``queries`` in blocks of about BLOCK shingles, without those that can't be similar to any.
+
+    A set has no partner among ``sets`` if too many of its shingles occur in no other set.
+    """
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").count()
+    size = F.size("shingles")
+    able = queries.join(alone, "node", "left").where(
+        (size - F.coalesce("count", F.lit(0))) * 100 >= size * percent).select("node", "shingles")
+    count = -(-(able.agg(F.sum(F.size("shingles"))).first()[0] or 0) // BLOCK)
+    for k in range(count):
+        yield able.where(F.pmod(F.xxhash64("node"), F.lit(count)) == k)
+
+
+def _against(block: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of a ``block``, which is small enough for every task, and ``sets``."""
+    rows = block.toArrow()
+    lists = rows.column("shingles").combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    values, nodes = lists.flatten().to_numpy(), rows.column("node").to_numpy()
+    order = np.argsort(values, kind="stable")
+    held = sets.sparkSession.sparkContext.broadcast(
+        (values[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes, nodes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, owner, sizes, nodes = held.value
+        for batch in batches:
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for node, shingles in zip(batch.column(0).to_numpy(), batch.column(1)):
+                own = shingles.values.to_numpy()
+                low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+                n = high - low
+                at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                shared = np.bincount(owner[at], minlength=len(sizes))
+                near = nodes[(shared * (100 + percent) >= (sizes + len(own)) * percent) & (nodes != node)]
+                a.append(np.minimum(near, node))
+                b.append(np.maximum(near, node))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    return sets.select("node", "shingles").mapInArrow(run, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame], key: str = "doc_id",
                       text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
@@ -198,14 +244,11 @@ def similar_documents(docs: DataFrame, store: Callable[[DataFrame, str], DataFra
     members = store(_per_batch(docs, width, sized, f"key {kind}, node long, n long"), "set_classes")
     found = store(_candidates(_per_batch(docs.select("text"), width, keyed, "key long, node long")), "set_candidates")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs, of classes ``a`` and ``b``, that are similar."""
-        sizes = members.groupBy("node").agg(F.min("n").alias("n"), F.min(F.struct("key")).alias("first"))
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = store(sizes.join(nodes, "node"), f"{name}_wanted")
-        # One document for each class: others with its text needn't be read again.
-        chosen = bounded_broadcast(wanted.select(F.col("first.key").alias("chosen")).distinct())
-        texts = docs.join(chosen, F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
+        """The shingles of each class in ``nodes``, from one of its documents."""
+        sizes = members.groupBy("node").agg(F.min(F.struct("key")).alias("first"))
+        chosen = store(sizes.join(nodes, "node").select(F.col("first.key").alias("chosen")).distinct(), f"{name}_chosen")
+        texts = docs.join(bounded_broadcast(chosen), F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
 
         def whole(_, shingles, sizes):
             offsets = np.concatenate(([0], np.cumsum(sizes)))
@@ -213,40 +256,48 @@ def similar_documents(docs: DataFrame, store: Callable[[DataFrame, str], DataFra
             yield pa.RecordBatch.from_arrays([pa.array(_signed(_classes(shingles, sizes))), values],
                                              names=["node", "shingles"])
 
-        sets = store(_per_batch(texts, width, whole, "node long, shingles array<long>")
-                     .dropDuplicates(["node"]), f"{name}_sets")
+        # Rows with equal keys can hold other texts, so classes are matched once more.
+        return store(_per_batch(texts, width, whole, "node long, shingles array<long>")
+                     .join(nodes, "node", "left_semi").dropDuplicates(["node"]), f"{name}_sets")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs, of classes ``a`` and ``b``, that are similar."""
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "set_pairs")
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
         shared = F.size(F.array_intersect("x", "y"))
         return store(both.where(shared * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
-                     .select("a", "b"), f"{name}_links")
+                     .select("a", "b"), "set_links")
 
-    # Classes for which common keys count: they have more of them than their band has to spare.
-    common = found.where("common").select(F.col("a").alias("key"), F.col("b").alias("node"),
-                                          F.col("a").bitwiseAND(F.lit(255)).alias("band"))
+    # A pair that no other key shows has more common keys in common than its band has segments to
+    # spare. So one of them is left when each class drops that many of its most common ones.
+    common = found.where("common").select(F.col("a").alias("key"), F.col("b").alias("node"))
     spare = F.get(F.array(*[F.lit(int(x)) for x in bands.spare]), F.col("band").cast("int"))
-    crowded = common.groupBy("node", "band").count().where(F.col("count") > spare).select("node", "band")
-    common = store(common.join(crowded, ["node", "band"]).select("key", "node"), "set_common")
+    by_size = Window.partitionBy("node", "band").orderBy(F.desc("size"), "key")
+    common = common.join(common.groupBy("key").agg(F.count("*").alias("size")), "key") \
+        .withColumn("band", F.col("key").bitwiseAND(F.lit(255))) \
+        .withColumn("place", F.row_number().over(by_size))
+    common = store(common.where(F.col("place") > spare).select("key", "node"), "set_common")
 
     stars = common.join(common.groupBy("key").agg(F.min("node").alias("pivot")), "key") \
         .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     pairs = found.where("not common").select("a", "b").unionByName(stars).where("a != b").distinct()
-    links = verified(store(pairs, "set_pairs"), "set")
+    links = verified(store(pairs, "set_pairs"))
     linked = components(links, lambda df: store(df, "set_components"))
 
     def placed(rows: DataFrame) -> DataFrame:
         return rows.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # In each group, members outside its main component meet all members of other components.
+    # Members outside the main component of a group are compared with all crowded classes.
     spread = placed(common)
     main = spread.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    spread = store(spread.join(main.where("parts > 1"), "key"), "set_spread")
-    rest = spread.where("component != main").select("key", F.col("node").alias("a"), F.col("component").alias("of"))
-    more = store(rest.join(spread, "key").where("component != of").select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "set_more")
-    if not more.isEmpty():
-        links = links.unionByName(verified(more, "set_more"))
+    rest = store(spread.join(main.where("parts > 1"), "key").where("component != main")
+                 .select("node").distinct(), "set_rest")
+    if not rest.isEmpty():
+        crowded = sets_of(common.select("node").distinct(), "set_crowded")
+        more = [_against(block, crowded, percent) for block in _blocks(crowded.join(rest, "node", "left_semi"), crowded, percent)]
+        links = store(reduce(DataFrame.unionByName, more, links), "set_links")
         linked = components(links, lambda df: store(df, "set_components"))
 
     every = placed(members)
