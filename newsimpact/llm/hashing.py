@@ -74,6 +74,15 @@ def words(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, borders))
 
 
+def windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on, as far as there are so many."""
+    n = max(0, len(hashes) - width + 1)
+    whole = np.zeros(n, np.uint64)
+    for k in range(width):
+        whole += hashes[k:n + k] * np.uint64(pow(INVERSE, k + 1, 1 << 64))
+    return mix(whole)
+
+
 def shingles(group: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of ``width`` words in a row, sorted within each text, and their number.
 

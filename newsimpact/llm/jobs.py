@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsimpact.llm import extraction, language, packing, pii, quality, repeats, secrets, set_join, warc
+from newsimpact.llm import contamination, extraction, language, packing, pii, quality, repeats, secrets, set_join, warc
 from newsimpact.llm.spans import join_spans
 from newsimpact.session import run_folder
 from newsimpact.sources.tables import load
@@ -115,3 +115,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 200 bytes or more that occur elsewhere too."""
     left = repeats.without_repeats(load(spark, folder, "documents", ["doc_id", "text"]), stored)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and where."""
+    return contamination.find_passages(load(spark, folder, "documents", ["doc_id", "text"]),
+                                       load(spark, folder, "benchmark", ["item_id", "text"]))

@@ -94,3 +94,20 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets") -
             F.exists(p, lambda s: s["kind"].isin(*PARTNERS)), _linked(p)).otherwise(p))
 
     return docs.withColumn(output, let(access, whole))
+
+
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with each stretch that ``spans``, in order of their start, cover replaced by ``mark``."""
+    # What stands before each span, from the furthest end so far; overlapping spans leave nothing.
+    ends = running(F.transform(spans, lambda s: s["end"]), F.lit(0).cast("long"), F.greatest)
+
+    def pieces(ends: Column) -> Column:
+        def piece(span: Column, k: Column) -> Column:
+            before = F.coalesce(F.get(ends, k - 1), F.lit(0))
+            return F.when((span["start"] < before) & (k > 0), "").otherwise(F.concat(
+                F.substring(text, (before + 1).cast("int"), (span["start"] - before).cast("int")), F.lit(mark)))
+
+        rest = F.substring(text, (F.element_at(ends, -1) + 1).cast("int"), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    return F.when(F.size(spans) > 0, let(ends, pieces)).otherwise(text)
