@@ -128,8 +128,8 @@ def _per_batch(docs: DataFrame, width: int, rows: Callable, schema: str) -> Data
 def _candidates(keyed: DataFrame) -> DataFrame:
     """Pairs of classes with a key in common, and the rows of keys that over GROUP classes share.
 
-    Columns ``a``, ``b`` and ``common``: a pair, or a common key and one of its classes. Rows
-    arrive sorted by key, and no more than GROUP rows of a key are held.
+    Columns ``a``, ``b``, ``band`` and ``common``: a pair for each of its keys, or a common key and
+    one of its classes. Rows arrive sorted by key, and no more than GROUP rows of a key are held.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -141,15 +141,17 @@ def _candidates(keyed: DataFrame) -> DataFrame:
             group = np.cumsum(new) - 1
             size = np.bincount(group)[group] if len(key) else group
             many = (size > GROUP) | (key == common if common is not None else False)
-            a, b = [key[many]], [node[many]]
+            a, b, band = [key[many]], [node[many]], [key[many] & 255]
             key, node, size = key[~many], node[~many], size[~many]
             for gap in range(1, int(size.max(initial=1))):
                 same = np.flatnonzero(key[gap:] == key[:-gap])
                 a.append(node[same])
                 b.append(node[same + gap])
+                band.append(key[same] & 255)
             flags = np.repeat([True, False], [len(a[0]), sum(map(len, a[1:]))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), pa.array(flags)], names=["a", "b", "common"])
+                [pa.array(np.concatenate(a)), pa.array(np.concatenate(b)),
+                 pa.array(np.concatenate(band).astype(np.int16)), pa.array(flags)], names=["a", "b", "band", "common"])
 
         for batch in batches:
             key = np.concatenate((key, batch.column(0).to_numpy()))
@@ -170,7 +172,7 @@ def _candidates(keyed: DataFrame) -> DataFrame:
         yield from done(key, node)
 
     return keyed.repartition("key").sortWithinPartitions("key", "node") \
-        .mapInArrow(run, "a long, b long, common boolean")
+        .mapInArrow(run, "a long, b long, band short, common boolean")
 
 
 def _blocks(queries: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
@@ -269,19 +271,24 @@ def similar_documents(docs: DataFrame, store: Callable[[DataFrame, str], DataFra
         return store(both.where(shared * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
                      .select("a", "b"), "set_links")
 
-    # A pair that no other key shows has more common keys in common than its band has segments to
-    # spare. So one of them is left when each class drops that many of its most common ones.
-    common = found.where("common").select(F.col("a").alias("key"), F.col("b").alias("node"))
+    # Similar sets have more keys in common than their band has segments to spare; some of these
+    # may be common ones, of which a pair shares no more than either class has.
     spare = F.get(F.array(*[F.lit(int(x)) for x in bands.spare]), F.col("band").cast("int"))
+    common = found.where("common").select(F.col("a").alias("key"), F.col("b").alias("node"), "band")
+    held = common.groupBy(F.col("node").alias("a"), "band").agg(F.count("*").alias("held"))
+    pairs = found.where("not common").groupBy("a", "b", "band").agg(F.count("*").alias("shared")) \
+        .join(held, ["a", "band"], "left").where(F.col("shared") + F.coalesce("held", F.lit(0)) > spare)
+
+    # A pair that shares only common keys still shares one when each class drops as many of its
+    # most common ones as there are segments to spare.
     by_size = Window.partitionBy("node", "band").orderBy(F.desc("size"), "key")
     common = common.join(common.groupBy("key").agg(F.count("*").alias("size")), "key") \
-        .withColumn("band", F.col("key").bitwiseAND(F.lit(255))) \
         .withColumn("place", F.row_number().over(by_size))
     common = store(common.where(F.col("place") > spare).select("key", "node"), "set_common")
 
     stars = common.join(common.groupBy("key").agg(F.min("node").alias("pivot")), "key") \
         .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    pairs = found.where("not common").select("a", "b").unionByName(stars).where("a != b").distinct()
+    pairs = pairs.select("a", "b").unionByName(stars).where("a != b").distinct()
     links = verified(store(pairs, "set_pairs"))
     linked = components(links, lambda df: store(df, "set_components"))
 
