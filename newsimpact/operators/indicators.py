@@ -110,9 +110,12 @@ def add_indicators(bars: DataFrame, by: str | list[str] = "symbol", order: str =
     n = F.count(F.lit(1)).over(whole)
     ema_at_span = F.max(F.when(r == EMA_SPAN, F.col("_ema"))).over(whole)
     rsi = F.when(F.col("_l") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_g") / F.col("_l")))
+    # A flat bar shrinks both means alike and leaves their ratio, so it keeps the last value; in a
+    # long flat stretch both means would become 0.
+    df = df.withColumn("_rsi", F.last(F.when((r == 1) | (F.col("_chg") != 0), rsi), ignorenulls=True).over(w))
     df = (df.withColumn("ema12", F.when(n < EMA_SPAN, F.lit(0.0))
                         .when(r < EMA_SPAN, ema_at_span).otherwise(F.col("_ema")))
-          .withColumn("rsi14", F.when(r < RSI_WINDOW, F.lit(0.0)).otherwise(rsi))
+          .withColumn("rsi14", F.when(r < RSI_WINDOW, F.lit(0.0)).otherwise(F.col("_rsi")))
           .withColumn("atr14", F.when(r < ATR_WINDOW, F.lit(0.0)).otherwise(F.col("_atr"))))
     out_cols = bars.columns + ["ret", "sma10", "ema12", "rsi14", "atr14"]
     filled = backfill(df, ["ret", "sma10", "ema12", "rsi14", "atr14"], keys, order)

@@ -17,13 +17,17 @@ from newsimpact.functions.time import parse_bar_time
 from newsimpact.sources.tables import BROADCAST_ROWS, bounded_broadcast
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
+DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 BAR_COLUMNS = ["symbol", "ticker", "interval", "bar_ts", "open", "high", "low", "close", "volume"]
 
 
 def finite_number(col: str) -> F.Column:
-    """The cell as a double if it is a finite number, else null."""
+    """The cell as a double if it is a finite decimal number, else null.
+
+    A cast alone also takes type suffixes (``1.5d``) and hexadecimal notation (``0x1p3``).
+    """
     v = F.col(col).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(F.col(col).rlike(DECIMAL) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 RAW_CELLS = ["Datetime", "Open", "High", "Low", "Close", "Volume"]
