@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,10 +67,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/newsimpact/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side checks can see a local folder."""
-    return path[5:] if path.startswith("file:") else path
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), where
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    system, where = _hadoop(spark, path)
+    return system.exists(where)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any storage that Spark reads."""
+    system, where = _hadoop(spark, path)
+    return system.exists(where) and system.getFileStatus(where).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if there is no such folder."""
+    system, where = _hadoop(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(where)] if system.exists(where) else []
