@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from newsimpact.llm.subwords import Merges, split_plain
+
 LENGTH = 4096
 END_ID = 2
 # Tokens of the documents that are packed together, and distinct words whose ids are remembered.
 BLOCK_TOKENS = 1 << 20
 WORDS = 600_000
+# Characters of the texts whose new words are learned together.
+CHARACTERS = 1 << 22
 # Attention over a piece of this many tokens costs as much as everything that is linear in it.
 EVEN = 2048
 # Characters at which Python splits a text but the tokenizers' white-space pattern doesn't.
@@ -48,22 +52,40 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.merges, self.known = Tokenizer.from_file(path), Merges(path), {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words: plain ones are merged together, the tokenizer takes the rest."""
+        parts = dict(zip(words, map(split_plain, words)))
+        ids = self.merges.encode(list({part for found in parts.values() if found for part in found}))
+        self.known.update((word, b"".join(map(ids.__getitem__, found))) for word, found in parts.items() if found)
+        if odd := [word for word, found in parts.items() if found is None]:
+            self.known.update(zip(odd, self.encode(odd)))
+
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
+        some, size = [], 0
         for text in texts:
-            if text and SEPARATORS.search(text):
-                yield self.encode([text])[0]
-                continue
-            words = text.split() if text else []
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) + len(new) > WORDS:
-                    self.known, new = {}, list(set(words))
-                self.known.update(zip(new, self.encode(new)))
-            yield b"".join(map(self.known.__getitem__, words))
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= CHARACTERS:
+                yield from self.together(some)
+                some, size = [], 0
+        yield from self.together(some)
+
+    def together(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of some texts, whose new words are learned in one go."""
+        split = [None if SEPARATORS.search(text) else text.split() for text in texts]
+        seen = set(chain.from_iterable(filter(None, split)))
+        new = seen.difference(self.known)
+        if len(self.known) + len(new) > WORDS:
+            self.known, new = {}, seen
+        if new:
+            self.learn(list(new))
+        for text, words in zip(texts, split):
+            yield self.encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
 
 
 def balance(lengths: list[int], rooms: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -93,7 +115,8 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     """One row per piece of a document: ``key``, ``start``, ``length``, ``ids`` (binary,
     little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``.
 
-    ``tokenizer`` is the path of a word-level vocabulary file that drops white space. Sequence ids
+    ``tokenizer`` is the path of a byte-level vocabulary file with word ends, in lower case, that drops
+    white space. Sequence ids
     are unique within the result; other columns of ``docs`` are left out.
     """
     names = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -114,6 +114,16 @@ def test_language_by_compression(spark):
     assert got[60].lang_pred == got[61].lang_pred == "und" and got[61].score == 0
 
 
+def test_word_ids_are_the_tokenizers():
+    encode = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters, pick = "aaabeinrstTHÉßøÿ'.,-_<|>0149×÷\"", random.Random(5)
+    # Made-up words, and some that plain merging must leave to the tokenizer.
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 40))) for _ in range(3000)]
+    odd = ["It's we'll I'D", "<|endoftext|> a<|startoftext|>b", "Σίσυφος ΟΔΟΣ", "e\u0301 \u0130x ½ 中文", "a\x1cb\x85c", "", None]
+    texts = [" ".join(words), *words[:50], *odd]
+    assert list(encode(texts)) == encode.encode([t or "" for t in texts])
+
+
 def test_packing_covers_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
