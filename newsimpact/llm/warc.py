@@ -9,8 +9,9 @@ framing from the body.
 Pages with equal payloads are stored once: the page with the smallest key is the ``response``,
 the others are ``revisit`` records without a body.
 
-Archives are written and read by Spark's text source with the record mark as separator, so large
-files are split between tasks and any file system that Spark knows will do.
+Archives are written and read by Spark's text source with the record mark as separator, so any
+file system that Spark knows will do. They are compressed with gzip, one file for each writing task,
+and a file is read again by one task.
 
 Defined cases: a null payload is empty; among rows with equal payloads those with the smallest key
 are responses, a row without a key being one only when no row has a key; a repeated row is written
@@ -136,7 +137,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         "Content-Length": F.octet_length(block),
     })
     segments.select(F.concat(F.lit(MARK), header, F.lit("\r\n"), block.cast("string")).alias("value")) \
-        .write.option("lineSep", END).text(path)
+        .write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
