@@ -1,42 +1,27 @@
 """Text features: lexicon polarity, word vocabulary and ids, padding, subword encoding.
 
-Lookup tables (the polarity lexicon, the subword piece table, a fitted vocabulary capped at
-``num_words``) have a known bound on their size. Below ``MAX_LOOKUP`` entries they are turned
-into a literal map and every text is encoded by one projection with built-in higher-order
-functions: no shuffle, no join, no Python worker. The lexicon also has a join-based plan for
-tables beyond that bound.
+Lookup tables (the polarity lexicon, the subword piece table, a fitted vocabulary) are as large as
+their makers chose, not as the data. They travel with the plan as hashed tables and every text is
+encoded by one projection with built-in higher-order functions: no shuffle, no join, no Python
+worker. A batch can also score polarity by a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsimpact.functions.lookup import lookup
 from newsimpact.functions.text import letter_digit_words, subword_pre_tokens, vocab_words
 
-# Largest lookup table turned into a literal map expression.
-MAX_LOOKUP = 100_000
 NEGATOR_FACTOR = -0.5
 PAD_ID, OOV_ID = 0, 1
 NUM_WORDS = 5000
 MAX_WORD_CHARS = 100
 
 
-def _bounded_rows(df: DataFrame, limit: int = MAX_LOOKUP):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return rows
-
-
-def _literal_map(pairs: list[tuple], key_type: str, value_type: str) -> Column:
-    if not pairs:
-        return F.create_map().cast(f"map<{key_type},{value_type}>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs]).cast(f"array<{key_type}>")
-    values = F.array(*[F.lit(v) for _, v in pairs]).cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, values)
-
-
 # ---------------------------------------------------------------- polarity
 
 def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -46,14 +31,11 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
     its value, times the preceding word's score if that is an intensifier, or times -0.5 if it
     is a negator; each score is clipped to [-1, 1] and the polarity is their mean (0 if none).
     """
-    rows = _bounded_rows(lexicon.select(F.lower("term").alias("term"), "score", "kind"))
-    if rows is None:
-        return polarity_by_join(texts, lexicon, key, text)
+    rows = lexicon.select(F.lower("term").alias("term"), "score", "kind").where(F.col("term").isNotNull()).collect()
     words = {r["term"]: float(r["score"]) for r in rows if r["kind"] == "word"}
     mods = {r["term"]: (float(r["score"]) if r["kind"] == "intensifier" else NEGATOR_FACTOR)
             for r in rows if r["kind"] in ("intensifier", "negator")}
-    wmap = _literal_map(sorted(words.items()), "string", "double")
-    mmap = _literal_map(sorted(mods.items()), "string", "double")
+    word_score, factor = lookup(words, "double"), lookup(mods, "double")
     # Each array is its own column, computed once per row: higher-order functions get no
     # common-subexpression elimination, so an expression used inside a lambda would be
     # re-evaluated for every element.
@@ -62,8 +44,8 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
         "_p", F.concat(F.array(F.lit(None).cast("string")), F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0)))))
 
     def score(w, p):
-        base = F.try_element_at(wmap, w)
-        mult = F.coalesce(F.try_element_at(mmap, p), F.lit(1.0))
+        base = word_score(w)
+        mult = F.coalesce(factor(p), F.lit(1.0))
         return F.when(base.isNotNull(), F.least(F.greatest(base * mult, F.lit(-1.0)), F.lit(1.0)))
 
     scored = with_prev.withColumn("_scores", F.filter(F.zip_with("_w", "_p", score), lambda v: v.isNotNull()))
@@ -75,7 +57,7 @@ def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text")
 
 
 def polarity_by_join(texts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
-    """Join-based polarity for a lexicon too large for a literal map."""
+    """The same by joins, for a lexicon too large to travel with the plan."""
     lex = lexicon.select(F.lower("term").alias("term"), "score", "kind")
     words = lex.where(F.col("kind") == "word").select(F.col("term").alias("_w"), F.col("score").alias("_base"))
     mods = lex.where(F.col("kind").isin("intensifier", "negator")).select(
@@ -113,16 +95,15 @@ def fit_vocabulary(corpus: DataFrame, key: str, text: str = "text", num_words: i
     return ranked.select("token", "token_id", F.col("frequency").cast("bigint").alias("frequency"))
 
 
-def vocabulary_map(vocabulary: DataFrame, limit: int = MAX_LOOKUP) -> Column:
-    rows = _bounded_rows(vocabulary.select("token", "token_id"), limit)
-    if rows is None:
-        raise ValueError("vocabulary larger than the lookup bound; lower num_words")
-    return _literal_map([(r["token"], int(r["token_id"])) for r in rows], "string", "int")
+def vocabulary_ids(vocabulary: DataFrame) -> Callable[[Column], Column]:
+    """A function from a word column to its id in ``vocabulary``, null for unknown words."""
+    rows = vocabulary.select("token", "token_id").collect()
+    return lookup({r["token"]: int(r["token_id"]) for r in rows}, "int")
 
 
-def encode_words(text: Column, vocab: Column, oov_id: int | None = OOV_ID) -> Column:
+def encode_words(text: Column, word_id: Callable[[Column], Column], oov_id: int | None = OOV_ID) -> Column:
     """Word ids in text order; unknown words become ``oov_id`` (or vanish if it is None)."""
-    ids = F.transform(vocab_words(text), lambda w: F.try_element_at(vocab, w))
+    ids = F.transform(vocab_words(text), word_id)
     if oov_id is None:
         return F.filter(ids, lambda i: i.isNotNull())
     return F.transform(ids, lambda i: F.coalesce(i, F.lit(oov_id)))
@@ -142,26 +123,22 @@ def pad_sequence(ids: Column, maxlen: int, padding: str = "post", truncating: st
 
 # ---------------------------------------------------------------- subwords
 
-def piece_lookup(word_pieces: DataFrame) -> tuple[Column, list[str], dict, int]:
-    """Literal map piece -> id, the piece names, the special ids and the longest piece length."""
-    rows = _bounded_rows(word_pieces.select("piece", "piece_id"))
-    if rows is None:
-        raise ValueError("piece table larger than the lookup bound")
-    pairs = [(r["piece"], int(r["piece_id"])) for r in rows]
-    special = {p: i for p, i in pairs if p in ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")}
-    longest = max((len(p) for p, _ in pairs), default=1)
-    return _literal_map(pairs, "string", "bigint"), [p for p, _ in pairs], special, longest
+def piece_lookup(word_pieces: DataFrame) -> tuple[Callable[[Column], Column], dict, int]:
+    """A function from a piece column to its id, the special ids and the longest piece length."""
+    rows = word_pieces.select("piece", "piece_id").where(F.col("piece").isNotNull()).collect()
+    ids = {r["piece"]: int(r["piece_id"]) for r in rows}
+    special = {p: ids[p] for p in ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]") if p in ids}
+    return lookup(ids, "bigint"), special, max(map(len, ids), default=1)
 
 
-def _encode_word(word: Column, names: list[str], unk_piece: str, longest: int) -> Column:
-    """Greedy longest-match pieces of one word; one unknown piece if it cannot be covered.
+def _encode_word(word: Column, piece_id: Callable[[Column], Column], unknown: int, longest: int) -> Column:
+    """Ids of the greedy longest-match pieces of one word; the unknown id if it cannot be covered.
 
     At each position the candidate lengths are tried from the longest down and the search
-    stops at the first piece found (``coalesce`` evaluates lazily). Membership tests use
-    ``isin`` over the piece names, which Spark plans as a hash set.
+    stops at the first piece found (``coalesce`` evaluates lazily).
     """
     n = F.length(word)
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("pieces"),
+    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<bigint>").alias("pieces"),
                     F.lit(False).alias("bad"))
 
     def piece_at(pos: Column, length: Column) -> Column:
@@ -172,12 +149,12 @@ def _encode_word(word: Column, names: list[str], unk_piece: str, longest: int) -
         pos = acc["pos"]
         top = F.least(n - pos, F.lit(longest))
         found = F.aggregate(F.sequence(F.greatest(top, F.lit(1)), F.lit(1), F.lit(-1)), F.lit(None).cast("int"),
-                            lambda hit, L: F.coalesce(hit, F.when(piece_at(pos, L).isin(names), L)))
+                            lambda hit, L: F.coalesce(hit, F.when(piece_id(piece_at(pos, L)).isNotNull(), L)))
 
         def advance(L):
             return (F.when(L.isNull(), F.struct(pos.alias("pos"), acc["pieces"].alias("pieces"), F.lit(True).alias("bad")))
                     .otherwise(F.struct((pos + L).alias("pos"),
-                                        F.array_append(acc["pieces"], piece_at(pos, L)).alias("pieces"),
+                                        F.array_append(acc["pieces"], piece_id(piece_at(pos, L))).alias("pieces"),
                                         F.lit(False).alias("bad"))))
 
         # The match length is bound once through a one-element array, so it is not re-searched.
@@ -185,20 +162,20 @@ def _encode_word(word: Column, names: list[str], unk_piece: str, longest: int) -
         return F.when(acc["bad"] | (pos >= n), acc).otherwise(moved)
 
     def finish(acc):
-        return F.when((n > MAX_WORD_CHARS) | acc["bad"], F.array(F.lit(unk_piece))).otherwise(acc["pieces"])
+        return F.when((n > MAX_WORD_CHARS) | acc["bad"], F.array(F.lit(unknown).cast("bigint"))).otherwise(acc["pieces"])
 
     return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step, finish)
 
 
-def subword_encode(texts: DataFrame, text: str, pieces: Column, names: list[str], special: dict,
-                   longest: int, max_length: int = 128) -> DataFrame:
+def subword_encode(texts: DataFrame, text: str, piece_id: Callable[[Column], Column], special: dict, longest: int,
+                   max_length: int = 128) -> DataFrame:
     """Adds ``input_ids`` and ``attention_mask`` of fixed length: [CLS] pieces [SEP], then [PAD].
 
     The piece ids are computed once into a column and both outputs are read from it.
     """
     words = subword_pre_tokens(F.col(text))
-    chosen = F.flatten(F.transform(words, lambda w: _encode_word(w, names, "[UNK]", longest)))
-    body = F.transform(F.slice(chosen, 1, max_length - 2), lambda p: F.try_element_at(pieces, p))
+    chosen = F.flatten(F.transform(words, lambda w: _encode_word(w, piece_id, special["[UNK]"], longest)))
+    body = F.slice(chosen, 1, max_length - 2)
     seq = F.concat(F.array(F.lit(special["[CLS]"]).cast("bigint")), body,
                    F.array(F.lit(special["[SEP]"]).cast("bigint")))
     with_seq = texts.withColumn("_seq", seq).withColumn("_real", F.size("_seq"))

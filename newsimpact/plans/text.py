@@ -41,7 +41,7 @@ def vocabulary_fit(spark: SparkSession, root: str, num_words: int = textops.NUM_
 
 def encoded_lines(spark: SparkSession, root: str) -> DataFrame:
     corpus = corpus_lines(spark, root)
-    vocab = textops.vocabulary_map(textops.fit_vocabulary(corpus, "line_no"))
+    vocab = textops.vocabulary_ids(textops.fit_vocabulary(corpus, "line_no"))
     return corpus.select("line_no", textops.encode_words(F.col("text"), vocab).alias("ids"))
 
 
@@ -57,6 +57,6 @@ def pad_tokens(spark: SparkSession, root: str, maxlen: int = SEQUENCE_LENGTH) ->
 
 def subword_encode(spark: SparkSession, root: str, max_length: int = SUBWORD_LENGTH) -> DataFrame:
     """Subword ids and attention mask of length 128 for every line, from the piece table."""
-    pieces, names, special, longest = textops.piece_lookup(load(spark, root, "word_pieces", ["piece_id", "piece"]))
-    encoded = textops.subword_encode(_all_lines(spark, root), "text", pieces, names, special, longest, max_length)
+    piece_id, special, longest = textops.piece_lookup(load(spark, root, "word_pieces", ["piece_id", "piece"]))
+    encoded = textops.subword_encode(_all_lines(spark, root), "text", piece_id, special, longest, max_length)
     return encoded.select("line_no", "input_ids", "attention_mask")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsimpact.functions.text import clean_text, compose_text
+from newsimpact.functions.lookup import lookup
 from newsimpact.operators import textops
 from newsimpact.operators.keywords import phrase_filter
 from newsimpact.plans import text as text_jobs
@@ -114,3 +115,24 @@ def test_subwords_match_brute_force(spark, small_dir):
         want = [pieces["[CLS]"], *ids, pieces["[SEP]"]]
         assert r["input_ids"] == want + [0] * (128 - len(want))
         assert r["attention_mask"] == [1] * len(want) + [0] * (128 - len(want))
+
+
+def test_large_piece_tables_encode_like_small_ones(spark):
+    few = [(i, p) for i, p in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "euro", "##zone", "falls", "e", "##u"])]
+    many = few + [(i, f"##\u00e9{i}") for i in range(len(few), 150_000)]
+    texts = spark.createDataFrame([("Eurozone falls eu xyz",), ("",), (None,)], "text string")
+
+    def encoded(pieces):
+        table = spark.createDataFrame(pieces, "piece_id long, piece string")
+        rows = textops.subword_encode(texts, "text", *textops.piece_lookup(table), max_length=10).collect()
+        return [r["input_ids"] for r in rows]
+
+    assert encoded(many) == encoded(few)
+    assert encoded(many)[0] == [2, 4, 5, 6, 7, 8, 1, 3, 0, 0]
+
+
+def test_lookup_finds_every_entry(spark):
+    entries = {"": 0, "é": 1, 'a"b\\': 2, **{f"w{i}": i for i in range(3, 5000)}}
+    keys = spark.createDataFrame([(k,) for k in [*entries, "none", None]], "k string")
+    assert {r["k"]: r["v"] for r in keys.select("k", lookup(entries, "int")(F.col("k")).alias("v")).collect()} \
+        == {**entries, "none": None, None: None}
