@@ -22,8 +22,9 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
           r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
-# Forty letters and digits standing free; upper and lower case and a digit must be among them.
-WEAK = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+# Forty letters and digits standing free, or right after the equals sign of an assignment; upper and
+# lower case and a digit must be among them.
+WEAK = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 WEAK_HOLDS = ["[0-9]", "[A-Z]", "[a-z]"]
 ENDPOINT = r"(?i)\bhttps?://[a-z0-9.-]+(?::[0-9]+)?"
 LEAST_ASSIGNED = 12

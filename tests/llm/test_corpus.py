@@ -56,6 +56,15 @@ def test_weak_secrets_need_a_partner(spark):
     assert [[s[0] for s in got[k]] for k in range(5)] == [[], [], ["access", "weak_secret"], ["access"], ["assign"]]
 
 
+def test_secrets_of_an_environment_file(spark):
+    # A made-up pair of credentials.
+    key, weak = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
+    df = secrets.find_secrets(table(spark, [f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={weak}\nREGION=a"]))
+    row = df.select("secrets", secrets.redact(F.col("text"), F.col("secrets")).alias("out")).first()
+    assert [s["kind"] for s in row.secrets] == ["access", "weak_secret"]
+    assert row.out == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nREGION=a"
+
+
 def test_redaction_keeps_the_rest(spark):
     key = "AKIA" + "Q7" * 8
     df = secrets.find_secrets(table(spark, [f"é {key} b token={'0a' * 10}.", "clean", None]))
