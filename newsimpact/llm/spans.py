@@ -44,18 +44,32 @@ def find_spans(text: Column, pattern: str, context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of structs.
 
     Fields: ``start`` and ``end``, ``match``, and up to ``context`` characters ``before`` and
-    ``after`` the match that belong to no other match. A null text has no matches.
+    ``after`` the match, other matches included. A null text has no matches.
     """
+    def contexts(found: Column, gaps: Column) -> tuple[Column, Column]:
+        """What stands before and after each match, carried from match to match: taking it from the
+        text by position would read the text once per match."""
+        if not context:
+            none = F.transform(found, lambda m: F.lit(""))
+            return none, none
+        size, nothing = F.lit(context), F.lit("")
+        left = F.transform(found, lambda m, i: F.concat(F.coalesce(F.get(found, i - 1), nothing), F.get(gaps, i)))
+        right = F.transform(found, lambda m, i: F.concat(F.get(gaps, i + 1), F.coalesce(F.get(found, i + 1), nothing)))
+        return (running(left, nothing, lambda near, piece: F.right(F.concat(near, piece), size)),
+                F.reverse(running(F.reverse(right), nothing, lambda near, piece: F.left(F.concat(piece, near), size))))
+
     def located(found: Column, gaps: Column) -> Column:
         sizes = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
                            lambda m, gap: F.length(m) + F.length(gap))
         ends = running(sizes, F.lit(0).cast("long"), lambda end, size: end + size)
-        return let(ends, lambda ends: F.transform(found, lambda m, i: F.struct(
-            (F.get(ends, i) - F.length(m)).alias("start"),
-            F.get(ends, i).alias("end"),
-            m.alias("match"),
-            (F.right(F.get(gaps, i), F.lit(context)) if context else F.lit("")).alias("before"),
-            (F.left(F.get(gaps, i + 1), F.lit(context)) if context else F.lit("")).alias("after"))))
+        before, after = contexts(found, gaps)
+        return let(ends, lambda ends: let(before, lambda before: let(after, lambda after: F.transform(
+            found, lambda m, i: F.struct(
+                (F.get(ends, i) - F.length(m)).alias("start"),
+                F.get(ends, i).alias("end"),
+                m.alias("match"),
+                F.get(before, i).alias("before"),
+                F.get(after, i).alias("after"))))))
 
     empty = F.array().cast(
         "array<struct<start:bigint,end:bigint,match:string,before:string,after:string>>")

@@ -49,6 +49,13 @@ def test_personal_data(spark):
                    6: [("iban", 5, 32)], 7: [("national_id", 4, 15)], 8: [], 9: []}
 
 
+def test_one_word_names_a_list_of_ids(spark):
+    # Made-up ids; the last one stands too far from the word.
+    texts = ["SSN 123-45-6789, 987-65-4321, " + "x" * 30 + " 123-45-6789", "123-45-6789, 987-65-4321 (SSN)"]
+    got = found(pii.find_personal_data(table(spark, texts)), "personal_data")
+    assert got == {0: [("national_id", 4, 15), ("national_id", 17, 28)], 1: [("national_id", 0, 11), ("national_id", 13, 24)]}
+
+
 def test_weak_secrets_need_a_partner(spark):
     key, weak = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
     texts = [None, f"{weak} alone", f"id {key} with {weak}", f"{key} {'far ' * 100}{weak}", "Password = 'abcdefghijkl' token=short"]
