@@ -17,6 +17,7 @@ a site with few pages has no template, and its articles are found by their eleme
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -51,20 +52,24 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|aside|footer|"
     r"masthead|notices?|cookies?|consent|gdpr|popup|modal|comments?|replies|disqus|share|sharing|social|"
     r"related|recommended|newsletter|subscribe|signup|login|search|pagination|pager)(?:$|[\s_-])", re.I)
+# Classes that tell how a page is laid out or what is switched on, not what the element holds.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed))(?!\S)", re.I)
 
 
 def token(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Elements and texts of ``page`` in order: the element's name and class, or an empty string;
-    the text; whether it stands in an article; and whether it stands in what surrounds one."""
+def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, float]]:
+    """Elements and texts of ``page`` in order: the element's name and class, or an empty string; the
+    text; the article it stands in, as its number and depth; and its own depth. Depth counts the
+    elements around it whose classes name what surrounds an article; it is infinite in an element
+    that is made for that, such as ``nav``."""
     page = COMMENT.sub(" ", page)
     page = RAW.sub(" ", page)
-    # Open containers: element, whether it is an article, whether it surrounds one.
-    stack = [("", False, False)]
-    aside_block, words, at = False, [], 0
+    # Open containers: element, article and depth.
+    stack = [("", None, 0)]
+    block_depth, words, at, articles = 0, [], 0, 0
 
     def text() -> str:
         found = " ".join(html.unescape("".join(words)).split())
@@ -79,10 +84,10 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             words.append(" ")
         if name not in BLOCKS:
             continue
-        _, article, aside = stack[-1]
+        _, article, depth = stack[-1]
         if found := text():
-            yield "", found, article, aside or aside_block
-        aside_block = False
+            yield "", found, article, depth + block_depth
+        block_depth = 0
         if tag is None:
             return
         if tag[1]:
@@ -92,20 +97,41 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     break
             continue
         marks = " ".join("".join(m) for m in MARKED.findall(tag[3])) if tag[3] else ""
-        outside = name in ASIDE or name == "header" and not article or bool(marks and name != "body" and ASIDE_WORDS.search(marks))
-        yield f"{name}.{marks}", "", article, aside
+        if name in ASIDE or name == "header" and not article:
+            more = math.inf
+        else:
+            # The class of an article says what it is about, not that it is none.
+            more = int(name not in ("article", "main", "body") and bool(ASIDE_WORDS.search(LAYOUT.sub("", marks))))
+        yield f"{name}.{marks}", "", article, depth
+        if name in ("article", "main"):
+            articles += 1
+            article = articles, depth
         if name in CONTAINERS:
-            stack.append((name, article or name in ("article", "main"), aside or outside))
+            stack.append((name, article, depth + more))
         else:
-            aside_block = outside
+            block_depth = more
+
+
+def content(page: str | None) -> tuple[list[str], bool]:
+    """Texts of the article, or of the whole page if none is marked, and whether one is.
+
+    An element whose class names a surrounding, but which holds the longest article, is none.
+    """
+    texts = [(found, article, depth) for _, found, article, depth in blocks(page or "") if found and depth < math.inf]
+    sizes = Counter()
+    for found, article, depth in texts:
+        if depth == (article[1] if article else 0):
+            sizes[article or (0, 0)] += len(found)
+    deepest = max(sizes, key=sizes.get)[1] if sizes else 0
+    texts = [(found, article) for found, article, depth in texts if depth <= deepest]
+    marked = any(article for _, article in texts)
+    return [found for found, article in texts if article or not marked], marked
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """Texts of the article, or of the whole page if none is marked, that ``template`` lacks."""
-    texts = [(article, found) for _, found, article, aside in blocks(page or "") if found and not aside]
-    marked = any(article for article, _ in texts)
-    return "\n".join(found for article, found in texts
-                     if (article or not marked) and not (template and token(found) in template))
+    """The content of ``page``, without the texts in ``template`` if no article is marked."""
+    texts, marked = content(page)
+    return "\n".join(found for found in texts if marked or token(found) not in template)
 
 
 def site(url: str):

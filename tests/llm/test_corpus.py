@@ -119,6 +119,17 @@ def test_template_texts_are_left_out(spark):
     assert got[10] == "" and got[11] == "T\na b"
 
 
+def test_classes_do_not_hide_an_article():
+    story = "<p>A long story</p><div class=comments>c</div>"
+    for page in ("<main class='has-sidebar'>{}</main>", "<article class='post comments-open'>{}</article>",
+                 "<article class='post social'>{}</article>", "<div class='content-sidebar-wrap'>x<article>{}</article></div>",
+                 "<div class='with-sidebar'>{}</div>", "<div>{}</div><div class=comments><article>c</article></div>"):
+        assert extraction.main_text(page.format(story), set()) == "A long story", page
+    page = "<article>t</article><div class='content-sidebar-wrap'><article>A long story</article></div>"
+    assert extraction.main_text(page, set()) == "t\nA long story"
+    assert extraction.main_text("<div class=sidebar>s</div><nav><article>n</article></nav>t", set()) == "t"
+
+
 def test_language_by_compression(spark):
     draw = random.Random(1)
     make = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(60))
