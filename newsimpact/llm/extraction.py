@@ -5,7 +5,9 @@ token, which is an element with its class or a block of text, has an occurrence
 it stands on each page of the site. Tokens with equal vectors form an equivalence class. A class
 that holds elements and is found on enough pages is a part of the template, nested in the part
 whose pages include its own, so its texts are labels and notices rather than content. What remains
-are the slots that pages fill, and the main text is what stands in the slots of the article.
+are the slots that pages fill, and the main text is what stands in the slots. Pages with the same
+content count once, as copies of a page say nothing about what its site repeats; and an article that
+is marked as one is kept whole.
 
 Only hashes of tokens are grouped. Vectors are folded into fixed-size sums before the shuffle, so
 a site with most of all pages costs no more per task than any other.
@@ -20,7 +22,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import pandas as pd
@@ -112,12 +114,12 @@ def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, floa
             block_depth = more
 
 
-def content(page: str | None) -> tuple[list[str], bool]:
-    """Texts of the article, or of the whole page if none is marked, and whether one is.
+def content(found: Iterable[tuple]) -> tuple[list[str], bool]:
+    """Of a page's ``blocks``, the texts of the article, or all if none is marked, and whether one is.
 
     An element whose class names a surrounding, but which holds the longest article, is none.
     """
-    texts = [(found, article, depth) for _, found, article, depth in blocks(page or "") if found and depth < math.inf]
+    texts = [(found, article, depth) for _, found, article, depth in found if found and depth < math.inf]
     sizes = Counter()
     for found, article, depth in texts:
         if depth == (article[1] if article else 0):
@@ -130,7 +132,7 @@ def content(page: str | None) -> tuple[list[str], bool]:
 
 def main_text(page: str | None, template: set[int]) -> str:
     """The content of ``page``, without the texts in ``template`` if no article is marked."""
-    texts, marked = content(page)
+    texts, marked = content(blocks(page or ""))
     return "\n".join(found for found in texts if marked or token(found) not in template)
 
 
@@ -144,17 +146,19 @@ def deduce_templates(pages: DataFrame, url: str = "url", page: str = "html") ->
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, address, content in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = Counter((token(name or found), not name) for name, found, _, _ in blocks(content or ""))
-                of = token(f"{address} {content}")
-                rows += [(host, t, is_text, of, n) for (t, is_text), n in counts.items()]
+            for host, source in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = list(blocks(source or ""))
+                counts = Counter((token(name or found), not name) for name, found, _, _ in parts)
+                rows.append((host, token("\n".join(content(parts)[0])),
+                             [{"token": t, "is_text": is_text, "n": n} for (t, is_text), n in sorted(counts.items())]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 5, kinds)],
-                names=["site", "token", "is_text", "page", "n"])
+                [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 3, kinds)],
+                names=["site", "page", "tokens"])
 
-    kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
-    found = pages.select(site(url).alias("site"), F.col(url).alias("url"), F.col(page).alias("page")) \
-        .mapInArrow(tokens, "site string, token long, is_text boolean, page long, n long")
+    kinds = [pa.string(), pa.int64(), pa.list_(pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int32())]))]
+    found = pages.select(site(url).alias("site"), F.col(page).alias("page")) \
+        .mapInArrow(tokens, "site string, page long, tokens array<struct<token:long,is_text:boolean,n:int>>") \
+        .groupBy("site", "page").agg(F.min("tokens").alias("tokens")).select("site", "page", F.inline("tokens"))
     vectors = found.groupBy("site", "token", "is_text").agg(
         F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
     classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("site", "pages", "vector").agg(

@@ -119,6 +119,17 @@ def test_template_texts_are_left_out(spark):
     assert got[10] == "" and got[11] == "T\na b"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    story = "<body><div id=post-{}><p>The story<p>Its end</div>"
+    rows = [(k, f"http://copies/?v={k}", story.format(1)) for k in range(10)]
+    rows += [(k, "http://mixed/", story.format(k) if k % 2 else f"<h1>Page {k}</h1>") for k in range(10, 40)]
+    rows += [(k, "http://articles/", f"<article><p>Story {k}<p>Same line</article>") for k in range(40, 50)]
+    out = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in out.collect()}
+    assert all(got[k] == "The story\nIts end" for k in (*range(10), *range(11, 40, 2)))
+    assert all(got[k] == f"Story {k}\nSame line" for k in range(40, 50))
+
+
 def test_classes_do_not_hide_an_article():
     story = "<p>A long story</p><div class=comments>c</div>"
     for page in ("<main class='has-sidebar'>{}</main>", "<article class='post comments-open'>{}</article>",
