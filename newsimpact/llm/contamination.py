@@ -5,8 +5,10 @@ stood at the same place in both; a window without a common shingle has no simila
 SimHash is compared with those of all items. Fingerprints are indexed by eight blocks of eight
 bits: two that differ in at most RADIUS bits differ in at most two bits of some block, so looking
 up each block's near values finds all of them. Candidates are verified by the exact similarity of
-their weighted shingles: the weights of those in both over the weights of those in either, where a
-shingle that n items share weighs 1 / n.
+their shingles: the weights of those in both over the weights of those in either, where a shingle that
+n different texts of the benchmark share weighs 1 / n. A near copy of a text that the benchmark has in
+many versions differs in shingles that outweigh the common ones, so all is done with equal weights
+too, and the greater similarity counts.
 
 The benchmark is held by every task in blocks of bounded size, so documents aren't shuffled.
 
@@ -44,7 +46,8 @@ def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items with their shingles, fingerprints and block index."""
 
-    def __init__(self, texts: list[str], width: int = WIDTH):
+    def __init__(self, texts: list[str], known: np.ndarray, shared: np.ndarray, width: int = WIDTH):
+        """``known`` are the shingles, in order, that several texts share, and ``shared`` how many do."""
         self.width, self.sizes, self.sets = width, [], []
         places = []
         for k, text in enumerate(texts):
@@ -56,22 +59,32 @@ class Items:
         value, item, at = (np.concatenate(c) for c in zip(*places))
         order = np.argsort(value, kind="stable")
         self.value, self.item, self.at = value[order], item[order], at[order]
-        self.known, shared = np.unique(np.concatenate(self.sets), return_counts=True)
-        self.weight = 1 / shared
+        self.known, self.weight = known, 1 / shared
         # Most shingles of a document are in no item; one look at this table tells.
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.value >> np.uint64(42)] = True
-        self.prints = np.array([simhash(s, self.weights(s)) if len(s) else np.zeros(8, np.uint8) for s in self.sets])
+        weights = [self.weights(s) for s in self.sets]
+        self.totals = [w.sum() for w in weights]
+        # Items with shared shingles have a second fingerprint, with equal weights.
+        both = [k for k, w in enumerate(weights) if (w < 1).any()]
+        self.owner = np.array([*range(len(texts)), *both])
+        self.prints = np.array([simhash(s, w) if len(s) else np.zeros(8, np.uint8) for s, w in zip(self.sets, weights)]
+                               + [simhash(self.sets[k], np.ones(len(self.sets[k]))) for k in both])
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.ones(len(shingles))
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[at] == shingles, self.weight[at], 1.0)
 
-    def near(self, fingerprint: np.ndarray) -> np.ndarray:
-        """Items whose fingerprints lie within the radius, by way of the blocks."""
-        differ = self.prints ^ fingerprint
-        able = np.flatnonzero(NEAR[differ].any(axis=1))
-        return able[np.bitwise_count(differ[able]).sum(axis=1) <= RADIUS]
+    def near(self, shingles: np.ndarray, weights: np.ndarray) -> set[int]:
+        """Items with a fingerprint within the radius, by way of the blocks."""
+        found = set()
+        for w in (weights, np.ones(len(weights))) if (weights < 1).any() else (weights,):
+            differ = self.prints ^ simhash(shingles, w)
+            able = np.flatnonzero(NEAR[differ].any(axis=1))
+            found.update(self.owner[able[np.bitwise_count(differ[able]).sum(axis=1) <= RADIUS]].tolist())
+        return found
 
     def find(self, words: np.ndarray, counts: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first word, words and similarity of passages in texts of hashed words."""
@@ -92,11 +105,12 @@ class Items:
             own = np.unique(shingles[start:end - self.width + 1])
             weights = self.weights(own)
             total = weights.sum()
-            for item in self.near(simhash(own, weights)).tolist():
-                both = weights[np.isin(own, self.sets[item], assume_unique=True)].sum()
-                either = total + self.weights(self.sets[item]).sum() - both
-                if both >= least * either:
-                    yield text, item, start - int(ends[text] - counts[text]), end - start, both / either
+            for item in self.near(own, weights):
+                common = np.isin(own, self.sets[item], assume_unique=True)
+                both, n = weights[common].sum(), common.sum()
+                similarity = max(both / (total + self.totals[item] - both), n / (len(own) + len(self.sets[item]) - n))
+                if similarity >= least:
+                    yield text, item, start - int(ends[text] - counts[text]), end - start, similarity
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -108,11 +122,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     kinds = source.schema["key"].dataType.simpleString(), rows.schema["item"].dataType.simpleString()
     schema = f"key {kinds[0]}, item {kinds[1]}, first_word long, n_words long, similarity double"
     blocks = -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
+    shared = rows.select("text").distinct().mapInArrow(_shingles, "shingle long") \
+        .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").persist()
     found = []
     for k in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
+        block = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
+        part = block.collect()
         if any(len(r.text.split()) >= WIDTH for r in part):
-            found.append(source.mapInArrow(_search([r.item for r in part], [r.text for r in part], least, docs), schema))
+            # A task holds the counts of its own block's shingles only.
+            own = shared if blocks == 1 else shared.join(
+                block.select("text").mapInArrow(_shingles, "shingle long"), "shingle", "left_semi")
+            counts = own.toArrow()
+            known, n = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+            order = np.argsort(known)
+            found.append(source.mapInArrow(
+                _search([r.item for r in part], [r.text for r in part], known[order], n[order], least, docs), schema))
+    shared.unpersist()
     if not found:
         return docs.sparkSession.createDataFrame([], schema).withColumnsRenamed({"key": key, "item": item})
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
@@ -120,12 +145,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         .select(F.col("key").alias(key), F.col("item").alias(item), "best.*")
 
 
-def _search(names: list, texts: list[str], least: float, docs: DataFrame):
-    held = docs.sparkSession.sparkContext.broadcast((names, texts))
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text."""
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            words, _ = hashing.words([text.encode("utf-8", "surrogatepass")])
+            found = np.unique(hashing.windows(words, WIDTH)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["shingle"])
+
+
+def _search(names: list, texts: list[str], known: np.ndarray, shared: np.ndarray, least: float, docs: DataFrame):
+    held = docs.sparkSession.sparkContext.broadcast((names, texts, known, shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, texts = held.value
-        items = Items(texts)
+        names, texts, known, shared = held.value
+        items = Items(texts, known, shared)
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for first, group in hashing.batches(batch.column(1).to_pylist()):

@@ -235,6 +235,18 @@ def test_benchmark_passages(spark):
     assert contamination.find_passages(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_near_copies_of_repeated_items(spark, monkeypatch):
+    text = words(60, 1)
+    edited = [*text[:30], "other", *text[31:]]
+    # Ten ids of one text, and ten versions of it that differ in their last word.
+    items = [(k, " ".join(text)) for k in range(10)] + [(k, " ".join([*text[:-1], f"end{k}"])) for k in range(10, 20)]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    for size in (contamination.BLOCK_CHARS, 3000):
+        monkeypatch.setattr(contamination, "BLOCK_CHARS", size)
+        got = contamination.find_passages(table(spark, [" ".join(edited)]), items).collect()
+        assert {r.item_id: round(r.similarity, 3) for r in got} == {k: 0.836 if k < 10 else 0.806 for k in range(20)}
+
+
 def test_empty_tables(spark, store):
     none = table(spark, ["a"]).limit(0)
     assert set_join.similar_documents(none, store).count() == repeats.without_repeats(none, store).count() == 0
