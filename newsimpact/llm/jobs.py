@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsimpact.llm import contamination, extraction, language, packing, pii, quality, repeats, secrets, set_join, warc
+from newsimpact.llm import (alignment, contamination, extraction, language, lexical_search, packing, pii, quality, repeats,
+                            secrets, set_join, vector_search, warc)
 from newsimpact.llm.spans import join_spans
 from newsimpact.session import run_folder
 from newsimpact.sources.tables import load
@@ -121,3 +122,27 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, and where."""
     return contamination.find_passages(load(spark, folder, "documents", ["doc_id", "text"]),
                                        load(spark, folder, "benchmark", ["item_id", "text"]))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector, in whole numbers."""
+    vectors = load(spark, folder, "embeddings", ["vec_id", "embedding"]) \
+        .withColumn("vector", vector_search.whole_numbers(F.col("embedding"), 256))
+    found = vector_search.highest_products(vectors, F.col("vec_id") % 50 == 0, stored)
+    return found.select(F.col("ask_id").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how usual these links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(load(spark, folder, "documents", ["doc_id", "text"]), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = alignment.count_links(stored(aligned.select("*", digest).drop("groups"), "alignments"), stored)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    found = lexical_search.rank_documents(load(spark, folder, "documents", ["doc_id", "text"]),
+                                          load(spark, folder, "benchmark", ["item_id", "text"]), stored)
+    return found.select(F.col("ask_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
