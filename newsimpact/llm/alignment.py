@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The split pattern runs out of stack on much longer stretches of white space than this.
 BLANK = re.compile(r"\s{1000}")
 # Characters of the texts that are aligned together, and windows that are remembered.
-CHARACTERS = 1 << 21
+CHARACTERS = 1 << 20
 WINDOWS = 500_000
 # Links in the table that every task gets.
 FREQUENT = 1 << 20
@@ -82,6 +83,8 @@ class Side:
 
     def __init__(self, tokenizer: ByteLevel | Pieces):
         self.tokenizer, n = tokenizer, max(tokenizer.bytes) + 1
+        # Bytes merged from all bytes of a text always spell it again.
+        self.lossless = isinstance(tokenizer, ByteLevel)
         self.token = [tokenizer.bytes.get(k, b"") for k in range(n)]
         self.length = np.array(list(map(len, self.token)))
         self.spaced = np.array([token.startswith(b" ") for token in self.token])
@@ -90,7 +93,7 @@ class Side:
 def flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
     """All values in a row, and where each list starts, with the end of the last."""
     ends = np.concatenate(([0], np.cumsum(list(map(len, lists)), dtype=np.int64)))
-    return np.array([x for values in lists for x in values], np.int64), ends
+    return np.fromiter(chain.from_iterable(lists), np.int64, ends[-1]), ends
 
 
 def interleaved(first_a: np.ndarray, first_b: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +109,18 @@ def interleaved(first_a: np.ndarray, first_b: np.ndarray, gap: int) -> tuple[np.
     return a, b, starts
 
 
+class Numbers(dict):
+    """Numbers windows in the order in which they are first looked up; ``new`` lists those not yet aligned."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class Aligner:
     """Aligns texts and remembers windows."""
 
@@ -118,7 +133,7 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = Numbers()
         self.text: list[str] = []
         self.groups: list[np.ndarray] = []
         self.links: list[np.ndarray] = []
@@ -134,9 +149,14 @@ class Aligner:
         window_a = window[~of_b]
         end_a, end_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
         # Windows cover the same bytes on both sides, so ends in a row of windows can be compared.
-        ends = np.union1d(end_a, end_b)
-        at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-        both = (end_a[at_a] == ends) & (end_b[at_b] == ends)
+        sides = np.zeros(end_a[-1] + 1, np.int8)
+        sides[end_a] = 1
+        sides[end_b] += 2
+        ends = np.flatnonzero(sides)
+        sides = sides[ends]
+        # The token of each side that covers the bytes up to an end.
+        at_a, at_b = np.cumsum(sides & 1) - (sides & 1), np.cumsum(sides >> 1) - (sides >> 1)
+        both = sides == 3
         last_a, last_b = at_a[both], at_b[both]
         mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         mark_a[last_a], mark_b[last_b] = self.size, 2 * self.size
@@ -150,7 +170,6 @@ class Aligner:
         self.groups.append(np.bincount(group_window, minlength=len(keys)))
         self.links.append(b[at_b] << 32 | a[at_a])
         self.link_ends.append(self.link_ends[-1][-1] + np.cumsum(np.bincount(window_a[at_a], minlength=len(keys))))
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """Keys of all windows of texts whose tokens stand in a row, and the bytes before each."""
@@ -173,18 +192,19 @@ class Aligner:
         """For each text: tokens of A and B, groups, all groups written out, links and their counts."""
         data = [b" " + text.encode("utf-8", "surrogatepass") for text in texts]
         encoded = [side.tokenizer.encode(texts) for side in (self.a, self.b)]
-        whole = [bool(text) and all(b"".join(map(side.token.__getitem__, ids[k])) == data[k]
-                                    for side, ids in zip((self.a, self.b), encoded)) for k, text in enumerate(texts)]
-        chosen = [k for k, ok in enumerate(whole) if ok]
+        chosen = [k for k, text in enumerate(texts) if text and all(
+            side.lossless or b"".join(map(side.token.__getitem__, ids[k])) == data[k]
+            for side, ids in zip((self.a, self.b), encoded))]
         done: dict[int, tuple] = {}
         if chosen:
             (a, ends_a), (b, ends_b) = (flat([ids[k] for k in chosen]) for ids in encoded)
             keys, before = self.windows(a, b)
             if len(self.known) > WINDOWS:
                 self.forget()
-            if new := list(dict.fromkeys(key for key in keys if key not in self.known)):
-                self.learn(new)
-            at = np.array(list(map(self.known.__getitem__, keys)))
+            at = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+            if self.known.new:
+                self.learn(self.known.new)
+                self.known.new = []
             groups, links, ends = np.concatenate(self.groups), np.concatenate(self.links), np.concatenate(self.link_ends)
             cuts = np.searchsorted(before, np.cumsum([0] + [len(data[k]) for k in chosen]))
             for n, k in enumerate(chosen):
