@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from newsimpact.functions.probs import first_argmax
 from newsimpact.functions.text import VOCAB_FILTERS
 from newsimpact.operators.sequences import FEATURES
+from newsimpact.operators.textops import fit_vocabulary
 
 NUM_WORDS = 5000
-# Ids 0 and 1 are padding and out-of-vocabulary, so at most NUM_WORDS - 2 real words.
-VOCAB_WORDS = NUM_WORDS - 2
 REG_PARAM = 0.01
 # Validation accuracy no longer changes after about 20 optimiser iterations on these inputs.
 MAX_ITER = 20
@@ -64,28 +63,44 @@ def sequence_scaler(stats: list[tuple[str, float, float]], length: int,
     return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
 
 
-def text_pipeline(num_words: int = NUM_WORDS, reg_param: float = REG_PARAM,
-                  max_iter: int = MAX_ITER) -> Pipeline:
-    """Three-class direction model on text alone: words, term counts, multinomial regression."""
+def frequent_words(rows: DataFrame, num_words: int = NUM_WORDS) -> list[str]:
+    """The vocabulary of ``rows``, most frequent words first; its size is bounded by ``num_words``."""
+    found = fit_vocabulary(rows, "news_id", num_words=num_words).orderBy("token_id").collect()
+    # Without any word the model is left with its intercepts; the empty word never occurs.
+    return [r["token"] for r in found] or [""]
+
+
+def _word_counts(words: list[str], output: str) -> CountVectorizerModel:
+    return CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol=output)
+
+
+def fit_text(rows: DataFrame, words: list[str] | None = None, reg_param: float = REG_PARAM,
+             max_iter: int = MAX_ITER) -> PipelineModel:
+    """Three-class direction model on text alone: word counts and multinomial regression.
+
+    ``rows`` have news_id, text and label. The vocabulary is fitted on them unless given.
+    """
+    # A fixed row order inside each partition fixes the order of the optimiser's sums, so a
+    # refit on the same rows gives the same model on any cluster.
     return Pipeline(stages=[
-        word_tokenizer(),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=num_words - 2),
+        word_tokenizer(), _word_counts(words or frequent_words(rows), "features"),
         LogisticRegression(family="multinomial", labelCol="label", featuresCol="features",
                            regParam=reg_param, maxIter=max_iter),
-    ])
+    ]).fit(rows.sortWithinPartitions("news_id"))
 
 
-def multimodal_pipeline(stats: list[tuple[str, float, float]], length: int, num_words: int = NUM_WORDS,
-                        reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> Pipeline:
-    """Binary up/down model on term counts joined to scaled, flattened price sequences."""
+def fit_multimodal(rows: DataFrame, stats: list[tuple[str, float, float]], length: int,
+                   reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> PipelineModel:
+    """Binary up/down model on word counts joined to scaled, flattened price sequences.
+
+    ``rows`` have news_id, text, label, seq and weight.
+    """
     return Pipeline(stages=[
-        word_tokenizer(),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=num_words - 2),
-        sequence_scaler(stats, length),
+        word_tokenizer(), _word_counts(frequent_words(rows), "tf"), sequence_scaler(stats, length),
         VectorAssembler(inputCols=["tf", *price_columns(length)], outputCol="features"),
         LogisticRegression(family="binomial", labelCol="label", featuresCol="features",
                            weightCol="weight", regParam=reg_param, maxIter=max_iter),
-    ])
+    ]).fit(rows.sortWithinPartitions("news_id"))
 
 
 def class_probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -69,16 +69,19 @@ def bar_path_returns(events: DataFrame, bars: DataFrame, *, steps: int, on: str
 
 def horizon_return(events: DataFrame, bars: DataFrame, *, on: str = "news_ts", by: str = "symbol",
                    hours: float = 1.0, bar_ts: str = "bar_ts", price: str = "close",
-                   bucket_seconds: int = 3600, series_bound: int | None = None) -> DataFrame:
-    """Adds entry_ts, p0, exit_ts, p1 and ret; events lacking a bar or with p0 = 0 drop."""
+                   bucket_seconds: int = 3600, series_bound: int | None = None, how: str = "inner") -> DataFrame:
+    """Adds entry_ts, p0, exit_ts, p1 and ret; events lacking a bar or with p0 = 0 drop.
+
+    With ``how="left"`` they stay, with a null return.
+    """
     entry = bars.select(by, F.col(bar_ts).alias("entry_ts"), F.col(price).alias("p0"))
     exit_ = bars.select(by, F.col(bar_ts).alias("exit_ts"), F.col(price).alias("p1"))
     horizon = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600.0))
     probe = events.withColumn("_exit_probe", F.col(on) + horizon)
     with_entry = asof_join(probe, entry, left_on=on, right_on="entry_ts", by=by, direction="forward",
-                           how="inner", bucket_seconds=bucket_seconds, series_bound=series_bound)
+                           how=how, bucket_seconds=bucket_seconds, series_bound=series_bound)
     with_exit = asof_join(with_entry, exit_, left_on="_exit_probe", right_on="exit_ts", by=by,
-                          direction="forward", how="inner", bucket_seconds=bucket_seconds, series_bound=series_bound)
-    return (with_exit.where(F.col("p0") != 0)
+                          direction="forward", how=how, bucket_seconds=bucket_seconds, series_bound=series_bound)
+    return (with_exit.where(F.col("p0") != 0 if how == "inner" else F.lit(True))
             .withColumn("ret", F.try_divide(F.col("p1") - F.col("p0"), F.col("p0")))
             .drop("_exit_probe"))

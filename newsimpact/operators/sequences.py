@@ -48,6 +48,9 @@ def scale_sequences(sequences: DataFrame, stats: list[tuple[str, float, float]],
 
 
 def collect_stats(stats: DataFrame) -> list[tuple[str, float, float]]:
-    """The four feature statistics as Python numbers, in feature order (four rows)."""
+    """The four feature statistics as Python numbers, in feature order (four rows).
+
+    Without any sequence, scaling with them changes nothing.
+    """
     found = {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
-    return [(f, float(found[f][0]), float(found[f][1])) for f in FEATURES]
+    return [(f, *((0.0, 1.0) if found[f][0] is None else map(float, found[f]))) for f in FEATURES]

@@ -111,14 +111,20 @@ def dedup_titles(spark: SparkSession, root: str) -> DataFrame:
         .select("line_no", "symbol", "published_at", "title", "description", "source", "url")
 
 
-def latest_news_topk(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
-                     hours: int = REPORT_HOURS, k: int = TOP_K) -> DataFrame:
-    """The newest k articles per symbol in the hours before as_of; ties by larger news_id."""
+def latest_articles(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                    hours: int = REPORT_HOURS, k: int = TOP_K) -> DataFrame:
+    """The newest k canonical news rows per symbol in the hours before as_of, with their rank."""
     news = canonical_news(spark, root)
     lo = as_of - dt.timedelta(hours=hours)
     recent = news.where(F.col("news_ts").between(F.lit(lo), F.lit(as_of)))
-    ranked = top_k_per_group(recent, "symbol", [F.col("news_ts").desc(), F.col("news_id").desc()], k)
-    return ranked.select("symbol", F.col("rank").cast("int").alias("rank"), "news_id", "news_ts", "text")
+    return top_k_per_group(recent, "symbol", [F.col("news_ts").desc(), F.col("news_id").desc()], k)
+
+
+def latest_news_topk(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                     hours: int = REPORT_HOURS, k: int = TOP_K) -> DataFrame:
+    """The newest k articles per symbol in the hours before as_of; ties by larger news_id."""
+    return latest_articles(spark, root, as_of, hours, k).select(
+        "symbol", F.col("rank").cast("int").alias("rank"), "news_id", "news_ts", "text")
 
 
 def chronological_head(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -29,7 +29,7 @@ def planted(spark):
 
 def test_text_model_learns_and_reloads(spark, planted, tmp_path):
     train, test = planted.where("news_id < 480"), planted.where("news_id >= 480")
-    model = mops.text_pipeline().fit(train)
+    model = mops.fit_text(train)
     scored = mops.class_probabilities(model, test, ["news_id", "label"]).cache()
     assert scored.select(F.avg((F.col("label") == F.col("pred_label")).cast("double"))).first()[0] > 0.95
     sums = scored.select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
@@ -52,7 +52,7 @@ def test_multimodal_uses_prices(spark, tmp_path):
         rows.append((i, "same words here", label, seq, 1.0))
     df = spark.createDataFrame(rows, "news_id long, text string, label int, seq array<array<double>>, weight double")
     stats = [(f, 1.0, 0.05) for f in FEATURES]
-    model = mops.multimodal_pipeline(stats, 3).fit(df.where("news_id < 300"))
+    model = mops.fit_multimodal(df.where("news_id < 300"), stats, 3)
     out = mops.up_probability(model, df.where("news_id >= 300"), ["news_id", "label"])
     assert out.select(F.avg((F.col("label") == F.col("pred")).cast("double"))).first()[0] > 0.9
     model.write().save(str(tmp_path / "mm"))
