@@ -16,15 +16,15 @@ FINE_THRESHOLD = 0.0005
 COARSE_THRESHOLD = 0.002
 
 
-def direction(ret: Column | str, threshold: float) -> Column:
+def direction(ret: Column | str, threshold: Column | float) -> Column:
     """'up' if ret > threshold, 'down' if ret < -threshold, else 'flat' (equal is flat)."""
     r = F.col(ret) if isinstance(ret, str) else ret
-    thr = F.lit(float(threshold)).cast("double")
+    thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold)).cast("double")
     return (F.when(r > thr, F.lit("up")).when(r < -thr, F.lit("down"))
             .when(r.isNotNull(), F.lit("flat")))
 
 
-def direction_label(ret: Column | str, threshold: float, encoding: str = "ordinal") -> Column:
+def direction_label(ret: Column | str, threshold: Column | float, encoding: str = "ordinal") -> Column:
     """Integer label of the move under ``encoding`` ('ordinal' or 'neutral_last')."""
     codes = ENCODINGS[encoding]
     d = direction(ret, threshold)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 NAIVE_UTC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
 WEEKDAY = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
-RFC822_GMT = r"^" + WEEKDAY + r", (\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) GMT$"
+RFC822_GMT = r"^" + WEEKDAY + r", (\d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) GMT$"
 RFC822_ANY = r"^" + WEEKDAY + r", (\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) (GMT|[+-]\d{4})$"
 ISO_UTC_ONLY = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,9})?Z$"
 
@@ -50,7 +50,11 @@ def parse_news_time(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     naive = F.when(c.rlike(NAIVE_UTC), _cast_ts(F.concat(F.regexp_replace(c, " ", "T"), F.lit("Z"))))
-    return F.coalesce(_iso(c), naive, _rfc822(c, RFC822_GMT))
+    dated = _rfc822(c, RFC822_GMT)
+    # The day of the week has to be that of the date; the first day of the epoch was a Thursday.
+    days = F.array(*[F.lit(day) for day in ("Thu", "Fri", "Sat", "Sun", "Mon", "Tue", "Wed")])
+    right_day = F.get(days, F.pmod(F.floor(F.unix_seconds(dated) / 86400), F.lit(7)).cast("int"))
+    return F.coalesce(_iso(c), naive, F.when(right_day == F.substring(c, 1, 3), dated))
 
 
 def parse_iso_instant(col: Column | str) -> Column:

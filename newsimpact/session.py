@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +90,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names in the folder ``path``; none if there is no such folder."""
     system, where = _hadoop(spark, path)
     return [status.getPath().getName() for status in system.listStatus(where)] if system.exists(where) else []
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, compressed or not; '' if it is empty."""
+    system, where = _hadoop(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(where)
+    stream = system.open(where)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def dataset_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The folder that keeps dataset ``name`` of the tables in ``root``, the same in every run."""
+    return f"{checkpoint_root(spark)}/newsimpact/datasets/{name}/{zlib.crc32(root.rstrip('/').encode()):08x}"

@@ -9,25 +9,43 @@ import pytest
 from newsimpact.plans.news import within_lookback
 from newsimpact.sources import csv as csv_src
 from newsimpact.sources import news as news_src
+from newsimpact.sources.datasets import read_current, replace_partitions
 
 
 def test_news_csv_round_trip(spark, tmp_path):
-    # Made-up headlines with commas, doubled quotes, a newline and non-Latin script.
-    rows = [(dt.datetime(2025, 11, 5, 14, 0, 0, 123456), 'EUR, "USD" rally', "line one\nline two", "Wire", "u", "t1"),
-            (dt.datetime(2025, 11, 6, 9, 30), "Ευρώ και 円", None, None, None, "t2")]
-    df = spark.createDataFrame(rows, csv_src.NEWS_CSV_SCHEMA)
-    csv_src.write_csv(df, str(tmp_path / "news"))
-    back = csv_src.read_news_csv(spark, str(tmp_path / "news"))
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    # Made-up headlines with commas, doubled quotes, backslashes, line breaks and non-Latin script.
+    texts = ['EUR, "USD" rally', "line one\r\nline two\n", "Ευρώ και 円", "  outer \t", "back\\slash\\", '"', "\\\"", "'", "#", "null", "a,b\\", '""', None]
+    at = dt.datetime(2025, 11, 5, 14, 0, 0, 123456)
+    names = ["line_no", "symbol", "search_term", "published_at", "title", "description", "content", "source", "url", "ingested_at"]
+    rows = [(k, "EURUSD", t, "2025-11-05T13:00:00Z" if k else "soon", t, texts[k - 1], t, None, "", at) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "line_no long, symbol string, search_term string, published_at string, title string, "
+                                     "description string, content string, source string, url string, ingested_at timestamp")
+    csv_src.write_csv(df.where("line_no < 6").coalesce(1), str(tmp_path / "news" / "a"))
+    csv_src.write_csv(df.where("line_no >= 6").select(*names[::-1]).coalesce(1), str(tmp_path / "news" / "b"))
+    back = {r.line_no: r for r in csv_src.read_news_csv(spark, str(tmp_path / "news" / "*")).collect()}
+    assert len(back) == len(rows)
+    for row in rows:
+        got, want = back[row[0]], dict(zip(names, row))
+        assert got.news_ts == (dt.datetime(2025, 11, 5, 13) if row[0] else None) and got.ingested_at == at and got.url is None
+        assert [got[c] for c in ("symbol", *names[4:7])] == [want[c] for c in ("symbol", *names[4:7])]
 
 
 def test_prices_csv_any_spelling(spark, tmp_path):
-    path = tmp_path / "prices.csv"
-    path.write_text("Close,Datetime,Open,High,Low,Volume\n1.5,2025-01-06 10:00:00,1.4,1.6,1.3,100\n"
-                    "nan,2025-01-06 11:00:00,1.5,1.6,1.4,0\n1.2.3,bad,1,1,1,\n")
-    got = csv_src.read_prices_csv(spark, str(path)).collect()
-    assert [(r["timestamp"], r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in got] == [
-        (dt.datetime(2025, 1, 6, 10), 1.4, 1.6, 1.3, 1.5, 100)]
+    (tmp_path / "a.csv").write_text("Close,Datetime,Open,High,Low,Volume,Ticker,interval\n1.5,2025-01-06 10:00:00+00:00,1.4,1.6,1.3,100,A,1h\n"
+                                    "Close,Datetime,Open,High,Low,Volume,Ticker,interval\n"
+                                    "nan,2025-01-06 11:00:00+00:00,1.5,1.6,1.4,0,A,1h\n1.2.3,bad,1,1,1,,A,1h\n")
+    (tmp_path / "b.csv").write_text("\ufeffticker,INTERVAL,DATE,open,extra,high,low,close\nB,1d,2025-01-06,1e0,x,+2.,.5,1\nB,1d,2025-01-07,0x1p3,,1,1,1.5d\n",
+                                    encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("")
+    got = sorted(map(tuple, csv_src.read_prices_csv(spark, str(tmp_path)).collect()))
+    assert got == [("A", "1h", dt.datetime(2025, 1, 6, 10), 1.4, 1.6, 1.3, 1.5, 100),
+                   ("B", "1d", dt.datetime(2025, 1, 6), 1.0, 2.0, 0.5, 1.0, None)]
+
+
+def test_dates_name_the_right_weekday(spark):
+    times = ["Mon, 03 Feb 2025 14:05:00 GMT", "Tue, 03 Feb 2025 14:05:00 GMT", "Mon, 3 Feb 2025 14:05:00 GMT", "Wed, 31 Dec 1969 23:00:00 GMT"]
+    rows = spark.createDataFrame(list(enumerate(times)), "line_no long, published_at string")
+    assert [r.ok for r in news_src.timestamp_report(rows).orderBy("line_no").collect()] == [True, False, False, True]
 
 
 def test_strict_time_coercion(spark):
@@ -76,18 +94,19 @@ def test_news_lines_split_once(spark, odd_dir, tmp_path):
     assert {r["line_no"] for r in quarantine.collect()} == want and want
 
 
-def test_partitioned_csv_replaces_only_written_symbols(spark, tmp_path):
-    # Made-up dataset rows for two symbols; a third symbol has no rows and gets no folder.
-    schema = csv_src.DATASET_SCHEMA
-    t = dt.datetime(2025, 4, 20, 10)
+def test_runs_replace_only_the_symbols_they_write(spark, tmp_path):
+    # Made-up dataset rows; the second run has no rows for gold.
+    schema, t, folder = csv_src.DATASET_SCHEMA, dt.datetime(2025, 4, 20, 10), str(tmp_path / "kept")
+    assert read_current(spark, folder, schema).collect() == []
     first = spark.createDataFrame([("EURUSD=X", t, 'a, "b"', "s", None, 1.0, 1.1, 0.1, 2, "EURUSD"),
+                                   ("EURUSD=X", t, "gone", "s", None, 1.0, 1.1, 0.1, 2, "EURUSD"),
                                    ("GC=F", t, "oro\nline", "s", "u", 2.0, 2.0, 0.0, 1, "XAUUSD")], schema)
-    target = str(tmp_path / "csv")
-    csv_src.write_partitioned_csv(first, target, "symbol")
-    assert sorted(p.name for p in (tmp_path / "csv").iterdir() if p.is_dir()) == ["symbol=EURUSD", "symbol=XAUUSD"]
-    again = spark.createDataFrame([("EURUSD=X", t, "c", "s", None, 1.0, 0.9, -0.1, 0, "EURUSD")], schema)
-    csv_src.write_partitioned_csv(again, target, "symbol")
-    back = {(r["symbol"], r["text"]) for r in csv_src.read_dataset_csv(spark, target).collect()}
-    assert back == {("EURUSD", "c"), ("XAUUSD", "oro\nline")}
-    header = next((tmp_path / "csv" / "symbol=XAUUSD").glob("part-*")).read_text().splitlines()[0]
+    replace_partitions(first, folder, ["symbol"])
+    again = spark.createDataFrame([("EURUSD=X", t, "c", "s", None, 1.0, 0.9, -0.1, 0, "EURUSD"),
+                                   ("A/B", t, "d", "s", None, 1.0, 0.9, -0.1, 0, "odd = name")], schema)
+    replace_partitions(again, folder, ["symbol"])
+    back = read_current(spark, folder, schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, [*again.collect(), first.collect()[2]]))
+    assert len(list((tmp_path / "kept" / "data" / "symbol=EURUSD").iterdir())) == 2
+    header = next((tmp_path / "kept" / "data" / "symbol=XAUUSD").rglob("part-*")).read_text().splitlines()[0]
     assert header.startswith("ticker,news_ts,text")
