@@ -7,14 +7,19 @@ symbols.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsimpact.functions.labels import direction_label
-from newsimpact.functions.text import compose_text
+from newsimpact.functions.text import compose_text, letter_digit_words
 from newsimpact.operators.asof import asof_join
+from newsimpact.operators.ranking import first_per_key
 from newsimpact.operators.returns import bracket_match_flags, bracket_return, horizon_return
+from newsimpact.operators.similar import most_similar
 from newsimpact.plans.common import canonical_news, headline_news, hourly_bars, matching_news, series_bound
+from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS
 
 FLAGSHIP_THRESHOLD = 0.0005
 PAIRED_THRESHOLD = 0.0015
@@ -147,3 +152,24 @@ def threshold_sensitivity(spark: SparkSession, root: str,
             .select("symbol", F.col("t.threshold").alias("threshold"), "n", F.col("t.up").alias("up"),
                     F.col("t.flat").alias("flat"), F.col("t.down").alias("down"),
                     (F.col("t.flat") / F.col("n")).alias("share_flat")))
+
+
+ANALOGUES = 5
+
+
+def news_analogues(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF, hours: int = REPORT_HOURS,
+                   k: int = ANALOGUES) -> DataFrame:
+    """For each headline of the last hours, the most similar earlier ones of its symbol and what followed them.
+
+    Only moves that were complete at ``as_of`` count. Similarity is the share of common title words.
+    """
+    start = F.lit(as_of - dt.timedelta(hours=hours))
+    titled = matching_news(spark, root).select("news_id", "symbol", "news_ts", "title")
+    words = F.array_distinct(letter_digit_words("title")).alias("words")
+    fresh = titled.where(F.col("news_ts").between(start, F.lit(as_of))).select("news_id", "symbol", words)
+    moved = bracket_return(titled.where(F.col("news_ts") < start), hourly_bars(spark, root), series_bound=series_bound(spark, root))
+    past = first_per_key(moved.where(F.col("b1_ts") <= F.lit(as_of)).select("symbol", "title", "news_ts", "news_id", "ret"),
+                         ["symbol", "title", "news_ts"], [F.col("news_id")])
+    past = past.select("symbol", F.col("news_id").alias("past_id"), "news_ts", "ret", words)
+    found = most_similar(fresh, past, "symbol", "news_id", "past_id", "words", [F.desc("news_ts"), F.asc("past_id")], k)
+    return found.select("news_id", "rank", "symbol", "past_id", "similarity", "ret")

@@ -52,9 +52,13 @@ def trade_signal(spark: SparkSession, root: str) -> DataFrame:
     return model_scores(spark, root).select("score_id", trade_side("probabilities", TRADE_THRESHOLD).alias("side"))
 
 
+TRADE_COLUMNS = ["score_id", "symbol", "model", "t0", "side", "price_t0", "price_exit", "ret"]
+
+
 def trades(spark: SparkSession, root: str, threshold: float = TRADE_THRESHOLD,
            hours: float = HOLD_HOURS) -> DataFrame:
-    """Independent trades: each signal is priced on hourly closes and held ``hours``.
+    """Independent trades: each signal is priced on hourly closes and held ``hours``. ``exit_ts`` is the
+    time of the bar that gives the last price.
 
     Signals are filtered before the price lookups, so only trading rows are joined.
     """
@@ -66,12 +70,12 @@ def trades(spark: SparkSession, root: str, threshold: float = TRADE_THRESHOLD,
                             series_bound=series_bound(spark, root))
     signed = F.when(F.col("side") == "long", F.col("ret")).otherwise(-F.col("ret"))
     return priced.select("score_id", "symbol", "model", "t0", "side", F.col("p0").alias("price_t0"),
-                         F.col("p1").alias("price_exit"), signed.alias("ret"))
+                         F.col("p1").alias("price_exit"), signed.alias("ret"), "exit_ts")
 
 
 def backtest_trades(spark: SparkSession, root: str) -> DataFrame:
     """Stored direction probabilities turned into 24-hour long or short trades."""
-    return trades(spark, root)
+    return trades(spark, root).select(*TRADE_COLUMNS)
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +88,17 @@ def backtest_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return metrics.trade_summary(trades(spark, root), ["model", "symbol"])
 
 
+def backtest_equity(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day on which trades end: their return, the sum of all returns so far, and how far
+    that lies below its highest value, to see the risk behind a total."""
+    daily = trades(spark, root).groupBy("model", F.to_date("exit_ts").alias("day")).agg(
+        F.count("*").alias("n"), F.sum("ret").alias("day_ret"))
+    # One row per model and day: a window never holds more than the days of one model.
+    so_far = Window.partitionBy("model").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("equity", F.sum("day_ret").over(so_far)).withColumn(
+        "drawdown", F.greatest(F.max("equity").over(so_far), F.lit(0.0)) - F.col("equity"))
+
+
 def evaluation_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scores with a complete array, the realised 1-hour ordinal direction and the prediction."""
     scores = model_scores(spark, root).where(
@@ -111,6 +126,21 @@ def validation_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.cross_entropy(evaluation_rows(spark, root), "model").select("model", "n", "loss", "accuracy")
 
 
+CALIBRATION_BUCKETS = 10
+
+
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, class and tenth of probability: how often the class came true that was given such a
+    probability, to judge what a trading threshold means."""
+    proper = (F.size("probabilities") == 3) & F.forall("probabilities", lambda p: p.between(0, 1))
+    each = evaluation_rows(spark, root).where(proper).select("model", "actual", F.posexplode("probabilities").alias("class", "p"))
+    # Compared with the borders themselves, as p * 10 could round up to the next one.
+    above = [(F.col("p") >= k / CALIBRATION_BUCKETS).cast("int") for k in range(1, CALIBRATION_BUCKETS)]
+    return each.groupBy("model", "class", sum(above, F.lit(0)).alias("bucket")).agg(
+        F.count("*").alias("n"), F.avg("p").alias("mean_p"),
+        F.avg((F.col("actual") == F.col("class")).cast("double")).alias("actual_share"))
+
+
 # ---------------------------------------------------------------- sentiment
 
 def scored_news(spark: SparkSession, root: str) -> DataFrame:
