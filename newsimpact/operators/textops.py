@@ -3,7 +3,7 @@
 Lookup tables (the polarity lexicon, the subword piece table, a fitted vocabulary) are as large as
 their makers chose, not as the data. They travel with the plan as hashed tables and every text is
 encoded by one projection with built-in higher-order functions: no shuffle, no join, no Python
-worker. A batch can also score polarity by a join.
+worker. A lexicon beyond a stated size is joined with the words instead.
 """
 
 from __future__ import annotations
@@ -20,18 +20,24 @@ NEGATOR_FACTOR = -0.5
 PAD_ID, OOV_ID = 0, 1
 NUM_WORDS = 5000
 MAX_WORD_CHARS = 100
+# Lexicon entries that may travel with a plan.
+LEXICON_ROWS = 200_000
 
 
 # ---------------------------------------------------------------- polarity
 
-def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text") -> DataFrame:
+def polarity(texts: DataFrame, lexicon: DataFrame, key: str, text: str = "text", most: int = LEXICON_ROWS) -> DataFrame:
     """Adds ``polarity`` in [-1, 1] and ``n_matched`` to every row of ``texts``.
 
     Words are maximal runs of Unicode letters and digits, case ignored. A lexicon word scores
     its value, times the preceding word's score if that is an intensifier, or times -0.5 if it
     is a negator; each score is clipped to [-1, 1] and the polarity is their mean (0 if none).
+    A lexicon of more than ``most`` entries is joined instead of travelling with the plan.
     """
-    rows = lexicon.select(F.lower("term").alias("term"), "score", "kind").where(F.col("term").isNotNull()).collect()
+    lexicon = lexicon.where(F.col("term").isNotNull())
+    rows = lexicon.select(F.lower("term").alias("term"), "score", "kind").limit(most + 1).collect()
+    if len(rows) > most:
+        return polarity_by_join(texts, lexicon, key, text)
     words = {r["term"]: float(r["score"]) for r in rows if r["kind"] == "word"}
     mods = {r["term"]: (float(r["score"]) if r["kind"] == "intensifier" else NEGATOR_FACTOR)
             for r in rows if r["kind"] in ("intensifier", "negator")}
