@@ -32,6 +32,7 @@ LEAST_ASSIGNED = 12
 SCOPE = 300
 
 KINDS = ["assign", "access", "hex", "weak_secret", "endpoint"]
+CREDENTIALS = ["assign", "access", "weak_secret"]
 # What must lie in the scope of a weak part for it to count.
 PARTNERS = {"weak_secret": ["access"], "endpoint": ["assign", "access", "hex"]}
 
@@ -97,6 +98,12 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets") -
     return docs.withColumn(output, let(access, whole))
 
 
+def credentials(spans: Column) -> Column:
+    """The ``spans`` that their surroundings make credentials: assigned values, access identifiers and the
+    secrets beside them. A hexadecimal string alone may be an order number or a commit, and an address public."""
+    return F.filter(spans, lambda s: s["kind"].isin(*CREDENTIALS))
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each stretch that ``spans``, in order of their start, cover replaced by ``mark``."""
     # What stands before each span, from the furthest end so far; overlapping spans leave nothing.

@@ -15,7 +15,8 @@ keys. Most classes have no common key left then; those that have are members of
 near copies. They are compared with one member of each group first, then only with members of
 components that they aren't connected with. No candidate is ever dropped unchecked.
 
-Every candidate pair is verified on the whole sets. Defined cases: a text with fewer words than a
+Every candidate pair is verified: first by sketches, which tell how many shingles it can have in common
+at most, and then, if these are enough, on the whole sets. Defined cases: a text with fewer words than a
 shingle has one shingle of all of them; one without words, or null, has none and is linked with
 nothing; rows with the same text are in one component, whatever their keys.
 """
@@ -39,6 +40,8 @@ GROUP = 32
 # Sets that may differ in up to this many shingles use one-deletion neighbourhoods.
 FEW = 3
 LABELS = 160
+# 64-bit words of a sketch.
+SKETCH = 32
 # Shingles of sets that are compared with all members of large groups at a time.
 BLOCK = 1 << 20
 
@@ -113,6 +116,19 @@ def keys(shingles: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndar
     return np.concatenate(found), np.concatenate(owners)
 
 
+def sketches(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit for each shingle of a set, by hash, as rows of SKETCH words; and how many shingles more than
+    bits each set has. ``shingles`` are sorted within each set, so those of a word stand together."""
+    bit = shingles >> np.uint64(64 - (64 * SKETCH - 1).bit_length())
+    word = np.repeat(np.arange(len(sizes)) * SKETCH, sizes) + (bit >> np.uint64(6)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    rows = np.zeros(len(sizes) * SKETCH, np.uint64)
+    if len(starts):
+        rows[word[starts]] = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), starts)
+    rows = rows.reshape(-1, SKETCH)
+    return rows, sizes - np.bitwise_count(rows).sum(axis=1, dtype=np.int64)
+
+
 def _per_batch(docs: DataFrame, width: int, rows: Callable, schema: str) -> DataFrame:
     """``rows(first columns, shingles, sizes)`` for groups of texts; the text is the last column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,16 +271,24 @@ def similar_documents(docs: DataFrame, store: Callable[[DataFrame, str], DataFra
         def whole(_, shingles, sizes):
             offsets = np.concatenate(([0], np.cumsum(sizes)))
             values = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(_signed(shingles)))
-            yield pa.RecordBatch.from_arrays([pa.array(_signed(_classes(shingles, sizes))), values],
-                                             names=["node", "shingles"])
+            rows, more = sketches(shingles, sizes)
+            words = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * SKETCH, pa.int32()), pa.array(_signed(rows.ravel())))
+            yield pa.RecordBatch.from_arrays([pa.array(_signed(_classes(shingles, sizes))), values, words, pa.array(more)],
+                                             names=["node", "shingles", "sketch", "more"])
 
         # Rows with equal keys can hold other texts, so classes are matched once more.
-        return store(_per_batch(texts, width, whole, "node long, shingles array<long>")
+        return store(_per_batch(texts, width, whole, "node long, shingles array<long>, sketch array<long>, more long")
                      .join(nodes, "node", "left_semi").dropDuplicates(["node"]), f"{name}_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs, of classes ``a`` and ``b``, that are similar."""
         sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "set_pairs")
+        brief = [sets.select(F.col("node").alias(n), F.size("shingles").alias(f"n_{n}"), F.col("sketch").alias(f"s_{n}"),
+                             F.col("more").alias(f"more_{n}")) for n in ("a", "b")]
+        common = F.aggregate(F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda n, x: n + x)
+        most = common + F.least("more_a", "more_b")
+        pairs = pairs.join(brief[0], "a").join(brief[1], "b") \
+            .where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
         shared = F.size(F.array_intersect("x", "y"))
