@@ -39,7 +39,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark."""
-    found = secrets.find_secrets(docs, output="_secrets")
+    found = secrets.find_secrets(docs, output="_secrets").withColumn("_secrets", secrets.credentials(F.col("_secrets")))
     text = F.when(F.size("_secrets") > 0, secrets.redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         .select(*docs.columns)
