@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsimpact.llm import contamination, packing, quality, secrets, set_join
 from newsimpact.llm.jobs import stored, word_vocabulary
-from newsimpact.sources.tables import load
+from newsimpact.sources.tables import bounded_broadcast, load
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,7 +25,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     groups = set_join.similar_documents(docs, stored)
     kept = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
                   .groupBy(F.col("doc_id").alias("kept_id")).count(), "kept_documents")
-    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Whole documents move only where there are too many ids to send to every task.
+    left = docs.join(bounded_broadcast(kept), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     # Ids are unique as a rule; only repeated rows need a second look.
     return left if kept.where("count > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
