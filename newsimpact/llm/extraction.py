@@ -5,7 +5,8 @@ token, which is an element with its class or a block of text, has an occurrence
 it stands on each page of the site. Tokens with equal vectors form an equivalence class. A class
 that holds elements and is found on enough pages is a part of the template, nested in the part
 whose pages include its own, so its texts are labels and notices rather than content. What remains
-are the slots that pages fill, and the main text is what stands in the slots. Pages with the same
+are the slots that pages fill, and the main text is what stands in the slots: a sentence that every
+story holds stays where it shares an element with texts that differ. Pages with the same
 content count once, as copies of a page say nothing about what its site repeats; and an article that
 is marked as one is kept whole.
 
@@ -22,7 +23,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
 import pandas as pd
@@ -31,8 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from newsimpact.sources.tables import bounded_broadcast
+
 # A part of a template is found on at least this many pages of its site.
 LEAST_PAGES = 8
+# Sites whose templates may be sent to all tasks.
+SITES = 20_000
 
 ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 # Elements whose content is no text of the page. The first kind runs to the end of the page if it
@@ -49,7 +54,7 @@ CONTAINERS = set("article aside blockquote body details dialog div dl fieldset f
 BLOCKS = CONTAINERS | set("address caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend li "
                           "p pre summary tbody td tfoot th thead tr".split())
 # Elements, and words in classes, ids and roles, of what surrounds an article.
-ASIDE = set("aside dialog footer form menu nav".split())
+ASIDE = set("aside dialog footer menu nav".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|aside|footer|"
     r"masthead|notices?|cookies?|consent|gdpr|popup|modal|comments?|replies|disqus|share|sharing|social|"
@@ -62,16 +67,21 @@ def token(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, float]]:
+# Where less than this share of an unmarked page's text stands outside all elements that are named as
+# surroundings, the outermost of them hold the page itself.
+LITTLE = 0.1
+
+
+def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, float, int]]:
     """Elements and texts of ``page`` in order: the element's name and class, or an empty string; the
-    text; the article it stands in, as its number and depth; and its own depth. Depth counts the
-    elements around it whose classes name what surrounds an article; it is infinite in an element
-    that is made for that, such as ``nav``."""
+    text; the article it stands in, as its number and depth; its own depth; and the number of the
+    innermost element around it. Depth counts the forms and the elements around it whose classes name what
+    surrounds an article; it is infinite in an element that is made for that, such as ``nav``."""
     page = COMMENT.sub(" ", page)
     page = RAW.sub(" ", page)
-    # Open containers: element, article and depth.
-    stack = [("", None, 0)]
-    block_depth, words, at, articles = 0, [], 0, 0
+    # Open containers: element, article, depth and number.
+    stack = [("", None, 0, 0)]
+    block_depth, words, at, articles, opened = 0, [], 0, 0, 0
 
     def text() -> str:
         found = " ".join(html.unescape("".join(words)).split())
@@ -86,9 +96,9 @@ def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, floa
             words.append(" ")
         if name not in BLOCKS:
             continue
-        _, article, depth = stack[-1]
+        _, article, depth, number = stack[-1]
         if found := text():
-            yield "", found, article, depth + block_depth
+            yield "", found, article, depth + block_depth, number
         block_depth = 0
         if tag is None:
             return
@@ -103,37 +113,51 @@ def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, float] | None, floa
             more = math.inf
         else:
             # The class of an article says what it is about, not that it is none.
-            more = int(name not in ("article", "main", "body") and bool(ASIDE_WORDS.search(LAYOUT.sub("", marks))))
-        yield f"{name}.{marks}", "", article, depth
+            more = int(name == "form" or name not in ("article", "main", "body") and bool(ASIDE_WORDS.search(LAYOUT.sub("", marks))))
+        yield f"{name}.{marks}", "", article, depth, number
         if name in ("article", "main"):
             articles += 1
             article = articles, depth
         if name in CONTAINERS:
-            stack.append((name, article, depth + more))
+            opened += 1
+            stack.append((name, article, depth + more, opened))
         else:
             block_depth = more
 
 
-def content(found: Iterable[tuple]) -> tuple[list[str], bool]:
-    """Of a page's ``blocks``, the texts of the article, or all if none is marked, and whether one is.
+def content(found: Iterable[tuple]) -> tuple[list[tuple[str, int]], bool]:
+    """Of a page's ``blocks``, the texts of the article, or all if none is marked, each with the number of
+    its element, and whether an article is marked.
 
-    An element whose class names a surrounding, but which holds the longest article, is none.
+    An element whose class names a surrounding, but which holds the longest article, is none; nor is one
+    that holds nearly all of a page without a marked article.
     """
-    texts = [(found, article, depth) for _, found, article, depth in found if found and depth < math.inf]
+    texts = [(found, article, depth, number) for _, found, article, depth, number in found if found and depth < math.inf]
     sizes = Counter()
-    for found, article, depth in texts:
-        if depth == (article[1] if article else 0):
-            sizes[article or (0, 0)] += len(found)
-    deepest = max(sizes, key=sizes.get)[1] if sizes else 0
-    texts = [(found, article) for found, article, depth in texts if depth <= deepest]
-    marked = any(article for _, article in texts)
-    return [found for found, article in texts if article or not marked], marked
+    if any(article for _, article, _, _ in texts):
+        for found, article, depth, _ in texts:
+            if depth == (article[1] if article else 0):
+                sizes[article or (0, 0)] += len(found)
+        deepest = max(sizes, key=sizes.get)[1] if sizes else 0
+    else:
+        for found, _, depth, _ in texts:
+            sizes[depth] += len(found)
+        deepest, outside = 0, 0
+        for deepest in sorted(sizes):
+            outside += sizes[deepest]
+            if outside >= LITTLE * sizes.total():
+                break
+    texts = [(found, article, number) for found, article, depth, number in texts if depth <= deepest]
+    marked = any(article for _, article, _ in texts)
+    return [(found, number) for found, article, number in texts if article or not marked], marked
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """The content of ``page``, without the texts in ``template`` if no article is marked."""
+    """The content of ``page``. If no article is marked, without the texts in ``template`` that don't
+    share their element with others."""
     texts, marked = content(blocks(page or ""))
-    return "\n".join(found for found in texts if marked or token(found) not in template)
+    slots = {number for found, number in texts if marked or token(found) not in template}
+    return "\n".join(found for found, number in texts if number in slots)
 
 
 def site(url: str):
@@ -148,8 +172,8 @@ def deduce_templates(pages: DataFrame, url: str = "url", page: str = "html") ->
             rows = []
             for host, source in zip(*(c.to_pylist() for c in batch.columns)):
                 parts = list(blocks(source or ""))
-                counts = Counter((token(name or found), not name) for name, found, _, _ in parts)
-                rows.append((host, token("\n".join(content(parts)[0])),
+                counts = Counter((token(name or found), not name) for name, found, *_ in parts)
+                rows.append((host, token("\n".join(text for text, _ in content(parts)[0])),
                              [{"token": t, "is_text": is_text, "n": n} for (t, is_text), n in sorted(counts.items())]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 3, kinds)],
@@ -168,14 +192,21 @@ def deduce_templates(pages: DataFrame, url: str = "url", page: str = "html") ->
         .groupBy("site").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
-def extract_text(pages: DataFrame, url: str = "url", page: str = "html", output: str = "text") -> DataFrame:
-    """``pages`` with their main text: blocks in page order, one on each line."""
+def extract_text(pages: DataFrame, url: str = "url", page: str = "html", output: str = "text",
+                 store: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """``pages`` with their main text: blocks in page order, one on each line.
+
+    ``store(df, name)`` writes a table. With it, templates of up to ``SITES`` sites are sent to the pages,
+    which then don't move; otherwise pages meet their template by site.
+    """
     @F.pandas_udf(StringType())
     def extracted(page: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, set() if t is None else set(t)) for p, t in zip(page, template)], dtype=object)
 
     templates = deduce_templates(pages, url, page).withColumnRenamed("site", "_site") \
         .withColumnRenamed("template", "_template")
+    if store:
+        templates = bounded_broadcast(store(templates, "site_templates"), SITES)
     kept = [c for c in pages.columns if c != output]
     joined = pages.withColumn("_of", site(url)).join(templates, F.col("_of") == F.col("_site"), "left")
     return joined.withColumn("_found", extracted(F.col(page), F.col("_template"))) \

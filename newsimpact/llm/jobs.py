@@ -102,7 +102,7 @@ def word_vocabulary() -> str:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, without what surrounds the article."""
-    pages = extraction.extract_text(load(spark, folder, "pages", ["page_id", "url", "html"]))
+    pages = extraction.extract_text(load(spark, folder, "pages", ["page_id", "url", "html"]), store=stored)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

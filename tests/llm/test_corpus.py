@@ -141,6 +141,21 @@ def test_classes_do_not_hide_an_article():
     assert extraction.main_text("<div class=sidebar>s</div><nav><article>n</article></nav>t", set()) == "t"
 
 
+def test_what_holds_the_page_is_no_surrounding():
+    story = "<p>A long story about a river and a town, told in some words.</p><div class=sidebar>s</div><form>Your mail</form>"
+    for page in ("<form action=x>{}</form>", "<form><article>{}</article></form>", "<div class='container sidebar-right'>{}</div>",
+                 "<div class='login-enabled'>{}</div>", "<nav>n</nav><form><div class=login>{}</div></form>", "{}"):
+        got = extraction.main_text(page.format(story), set())
+        assert got.startswith("A long story about a river") and got.count("\n") <= ("article" in page) * 2, page
+
+
+def test_a_sentence_of_every_story_stays(spark, store):
+    page = "<div class=a><p>Menu of the day</p></div><div class=b><p>Story {k}</p><p>Prices may change.</p></div>"
+    rows = [(k, "http://site/", page.format(k=k)) for k in range(12)]
+    out = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), store=store)
+    assert {r.page_id: r.text for r in out.collect()} == {k: f"Story {k}\nPrices may change." for k in range(12)}
+
+
 def test_language_by_compression(spark):
     draw = random.Random(1)
     make = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(60))
