@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -218,6 +219,12 @@ class Aligner:
             yield done.get(k) or (0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+@lru_cache(1)
+def aligner(bytes_file: str, pieces_file: str) -> Aligner:
+    """Kept by each Python worker, so that its next task need not load the vocabularies again."""
+    return Aligner(ByteLevel(bytes_file), Pieces(pieces_file))
+
+
 def align(docs: DataFrame, bytes_file: str, pieces_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The alignment of every text by two vocabulary files.
 
@@ -228,7 +235,7 @@ def align(docs: DataFrame, bytes_file: str, pieces_file: str, key: str = "doc_id
     numbers = ["n_a", "n_b", "n_groups", "n_links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = Aligner(ByteLevel(bytes_file), Pieces(pieces_file))
+        align = aligner(bytes_file, pieces_file)
         for batch in batches:
             texts = [text or "" for text in batch.column(2).to_pylist()]
             size = np.cumsum(list(map(len, texts))) // CHARACTERS
