@@ -1,11 +1,11 @@
 """Benchmark passages in documents, found by fingerprints of item-sized windows.
 
 A window of a document is laid where an item would stand if a shingle that both have in common
-stood at the same place in both; a window without a common shingle has no similarity at all. Its
-SimHash is compared with those of all items. Fingerprints are indexed by eight blocks of eight
-bits: two that differ in at most RADIUS bits differ in at most two bits of some block, so looking
-up each block's near values finds all of them. Candidates are verified by the exact similarity of
-their shingles: the weights of those in both over the weights of those in either, where a shingle that
+stood at the same place in both; a window without a common shingle has no similarity at all. An item
+that is similar enough holds at least one of the window's rarest shingles, as the others alone don't
+weigh enough, so only the items listed under these are looked at, whatever the size of the benchmark.
+Those whose SimHash differs from the window's in at most RADIUS bits are verified by the exact similarity
+of their shingles: the weights of those in both over the weights of those in either, where a shingle that
 n different texts of the benchmark share weighs 1 / n. A near copy of a text that the benchmark has in
 many versions differs in shingles that outweigh the common ones, so all is done with equal weights
 too, and the greater similarity counts.
@@ -32,7 +32,6 @@ WIDTH = 5
 SIMILARITY = 0.8
 # Two texts of that similarity differ in 10 of 64 bits on average and in more than 23 never in practice.
 RADIUS = 23
-NEAR = np.array([bin(k).count("1") <= 2 for k in range(256)])
 # Characters of benchmark text that a task holds at a time.
 BLOCK_CHARS = 8_000_000
 
@@ -44,7 +43,7 @@ def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items with their shingles, fingerprints and block index."""
+    """Benchmark items with their shingles, where these stand, and fingerprints."""
 
     def __init__(self, texts: list[str], known: np.ndarray, shared: np.ndarray, width: int = WIDTH):
         """``known`` are the shingles, in order, that several texts share, and ``shared`` how many do."""
@@ -65,11 +64,9 @@ class Items:
         self.seen[self.value >> np.uint64(42)] = True
         weights = [self.weights(s) for s in self.sets]
         self.totals = [w.sum() for w in weights]
-        # Items with shared shingles have a second fingerprint, with equal weights.
-        both = [k for k, w in enumerate(weights) if (w < 1).any()]
-        self.owner = np.array([*range(len(texts)), *both])
-        self.prints = np.array([simhash(s, w) if len(s) else np.zeros(8, np.uint8) for s, w in zip(self.sets, weights)]
-                               + [simhash(self.sets[k], np.ones(len(self.sets[k]))) for k in both])
+        # Every item has a second fingerprint, with equal weights.
+        self.prints = np.array([[simhash(s, w), simhash(s, np.ones(len(s)))] if len(s) else np.zeros((2, 8), np.uint8)
+                                for s, w in zip(self.sets, weights)])
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         if not len(self.known):
@@ -77,14 +74,21 @@ class Items:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[at] == shingles, self.weight[at], 1.0)
 
-    def near(self, shingles: np.ndarray, weights: np.ndarray) -> set[int]:
-        """Items with a fingerprint within the radius, by way of the blocks."""
-        found = set()
-        for w in (weights, np.ones(len(weights))) if (weights < 1).any() else (weights,):
-            differ = self.prints ^ simhash(shingles, w)
-            able = np.flatnonzero(NEAR[differ].any(axis=1))
-            found.update(self.owner[able[np.bitwise_count(differ[able]).sum(axis=1) <= RADIUS]].tolist())
-        return found
+    def near(self, shingles: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
+        """Items that may have the similarity ``least`` and have a fingerprint within the radius."""
+        low = np.searchsorted(self.value, shingles)
+        n = np.searchsorted(self.value, shingles, "right") - low
+        rarest = np.argsort(n, kind="stable")
+        # Without the first of these shingles an item can't be similar enough, by either kind of weights.
+        spare = (1 - least) + 1e-9
+        missed = (np.cumsum(weights[rarest]) > spare * weights.sum()) & (np.arange(1, len(n) + 1) > spare * len(n))
+        first = rarest[:np.argmax(missed) + 1] if missed.any() else rarest
+        items = np.unique(np.concatenate([self.item[low[k]:low[k] + n[k]] for k in first]))
+        if not len(items):
+            return items
+        prints = np.stack([simhash(shingles, weights), simhash(shingles, np.ones(len(weights)))])
+        differ = np.bitwise_count(self.prints[items][:, :, None] ^ prints).sum(axis=-1)
+        return items[(differ <= RADIUS).any(axis=(1, 2))]
 
     def find(self, words: np.ndarray, counts: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first word, words and similarity of passages in texts of hashed words."""
@@ -105,7 +109,7 @@ class Items:
             own = np.unique(shingles[start:end - self.width + 1])
             weights = self.weights(own)
             total = weights.sum()
-            for item in self.near(own, weights):
+            for item in self.near(own, weights, least).tolist():
                 common = np.isin(own, self.sets[item], assume_unique=True)
                 both, n = weights[common].sum(), common.sum()
                 similarity = max(both / (total + self.totals[item] - both), n / (len(own) + len(self.sets[item]) - n))

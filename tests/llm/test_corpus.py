@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsimpact.llm import (contamination, extraction, language, packing, pii, quality, repeats, secrets,
+from newsimpact.llm import (contamination, extraction, hashing, language, packing, pii, quality, repeats, secrets,
                             set_join, warc)
 
 DOCS = "doc_id long, text string, source string, n int, common boolean"
@@ -262,6 +262,29 @@ def test_near_copies_of_repeated_items(spark, monkeypatch):
         assert {r.item_id: round(r.similarity, 3) for r in got} == {k: 0.836 if k < 10 else 0.806 for k in range(20)}
 
 
+def test_no_similar_item_is_overlooked():
+    draw, texts = random.Random(7), []
+    for seed in range(12):
+        base = [*words(8, 99), *words(50, seed)]  # all begin alike
+        for _ in range(12):
+            copy = list(base)
+            for _ in range(draw.randrange(4)):
+                copy[draw.randrange(len(copy))] = f"n{draw.randrange(9)}"
+            texts.append(" ".join(copy))
+    sets = [np.unique(hashing.windows(hashing.words([t.encode()])[0], contamination.WIDTH)) for t in texts]
+    value, n = np.unique(np.concatenate([np.unique(s) for s in {tuple(s): s for s in sets}.values()]), return_counts=True)
+    items = contamination.Items(texts, value[n > 1], n[n > 1])
+    for own in sets:
+        weights = items.weights(own)
+        similar = set()
+        for k, other in enumerate(sets):
+            both, either = np.intersect1d(own, other), np.union1d(own, other)
+            if max(len(both) / len(either), items.weights(both).sum() / items.weights(either).sum()) >= 0.8:
+                similar.add(k)
+        assert similar <= set(items.near(own, weights, 0.8).tolist())
+    assert not len(items.near(np.sort(hashing.mix(np.arange(50, dtype=np.uint64))), np.ones(50), 0.8))
+
+
 def test_empty_tables(spark, store):
     none = table(spark, ["a"]).limit(0)
     assert set_join.similar_documents(none, store).count() == repeats.without_repeats(none, store).count() == 0
