@@ -20,6 +20,7 @@ from newsimpact.operators.returns import bracket_match_flags, bracket_return, ho
 from newsimpact.operators.similar import most_similar
 from newsimpact.plans.common import canonical_news, headline_news, hourly_bars, matching_news, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS
+from newsimpact.sources.tables import bounded_broadcast, load
 
 FLAGSHIP_THRESHOLD = 0.0005
 PAIRED_THRESHOLD = 0.0015
@@ -154,6 +155,24 @@ def threshold_sensitivity(spark: SparkSession, root: str,
                     (F.col("t.flat") / F.col("n")).alias("share_flat")))
 
 
+def word_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset class and headline word: how often prices rose or fell with the next bar.
+
+    ``tone`` lies in [-1, 1] like a lexicon's scores, so the two can be compared word by word. A title
+    that a symbol has several times at one time counts once, and a word once per title.
+    """
+    titled = matching_news(spark, root).where("title IS NOT NULL").select("symbol", "news_ts", "title").distinct()
+    moved = bracket_return(titled, hourly_bars(spark, root), series_bound=series_bound(spark, root))
+    classes = bounded_broadcast(load(spark, root, "instruments", ["symbol", "asset_class"]))
+    words = moved.join(classes, "symbol").select(
+        "asset_class", "ret", F.explode(F.array_distinct(letter_digit_words("title"))).alias("word"))
+    # Common words are summed up in every task before they meet.
+    counted = words.groupBy("asset_class", "word").agg(
+        F.count("*").alias("n"), F.count_if(F.col("ret") > FLAGSHIP_THRESHOLD).alias("n_up"),
+        F.count_if(F.col("ret") < -FLAGSHIP_THRESHOLD).alias("n_down"), F.avg("ret").alias("mean_ret"))
+    return counted.withColumn("tone", (F.col("n_up") - F.col("n_down")) / F.col("n"))
+
+
 ANALOGUES = 5
 
 
