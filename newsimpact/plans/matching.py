@@ -20,6 +20,7 @@ from newsimpact.operators.returns import bracket_match_flags, bracket_return, ho
 from newsimpact.operators.similar import most_similar
 from newsimpact.plans.common import canonical_news, headline_news, hourly_bars, matching_news, series_bound
 from newsimpact.plans.news import REPORT_AS_OF, REPORT_HOURS
+from newsimpact.session import run_folder
 from newsimpact.sources.tables import bounded_broadcast, load
 
 FLAGSHIP_THRESHOLD = 0.0005
@@ -190,5 +191,10 @@ def news_analogues(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_A
     past = first_per_key(moved.where(F.col("b1_ts") <= F.lit(as_of)).select("symbol", "title", "news_ts", "news_id", "ret"),
                          ["symbol", "title", "news_ts"], [F.col("news_id")])
     past = past.select("symbol", F.col("news_id").alias("past_id"), "news_ts", "ret", words)
+    # Stored, since the search reads them several times.
+    folder = run_folder(spark, "news_analogues")
+    for rows, name in ((fresh, "fresh"), (past, "past")):
+        rows.write.parquet(f"{folder}/{name}")
+    fresh, past = (spark.read.parquet(f"{folder}/{name}") for name in ("fresh", "past"))
     found = most_similar(fresh, past, "symbol", "news_id", "past_id", "words", [F.desc("news_ts"), F.asc("past_id")], k)
     return found.select("news_id", "rank", "symbol", "past_id", "similarity", "ret")
