@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = ["open", "high", "low", "close"]
+# Bars of so long a time are listed together.
+SPAN = dt.timedelta(days=7)
 
 
-def bar_histories(bars: DataFrame, length: int = 24, by: str = "symbol", order: str = "bar_ts") -> DataFrame:
-    """For every bar with ``length`` bars up to it (row order, gaps ignored): (by, bar_ts, seq).
+def with_histories(rows: DataFrame, bars: DataFrame, length: int = 24, by: str = "symbol", at: str = "b0_ts",
+                   order: str = "bar_ts") -> DataFrame:
+    """``rows`` whose bar ``at`` has ``length`` bars up to it (row order, gaps ignored), with these as ``seq``.
 
-    ``seq`` lists the bars oldest first, each as [open, high, low, close]. The frame is a
-    fixed number of rows, so each bar costs ``length`` elements whatever the series size.
+    ``seq`` lists the bars oldest first, each as [open, high, low, close]. Bars move in lists of one
+    ``SPAN`` with the ``length`` - 1 bars before it, from which each row cuts its own: a history a bar
+    would move every bar ``length`` times.
     """
-    w = Window.partitionBy(by).orderBy(order).rowsBetween(1 - length, 0)
-    hist = bars.select(by, order, F.collect_list(F.array(*FEATURES)).over(w).alias("seq"))
-    return hist.where(F.size("seq") == length)
+    def span(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(SPAN.total_seconds() * 1e6))
+
+    ahead = Window.partitionBy(by).orderBy(order).rowsBetween(0, length - 1)
+    lists = (bars.select(by, order, *FEATURES, F.array_distinct(F.collect_list(span(order)).over(ahead)).alias("_spans"))
+             .select(by, F.explode("_spans").alias("_span"), F.struct(order, *FEATURES).alias("_bar"))
+             .groupBy(by, "_span").agg(F.sort_array(F.collect_list("_bar")).alias("_bars")))
+    last = F.array_position(F.col(f"_bars.{order}"), F.col(at)).cast("int")
+    found = rows.withColumn("_span", span(at)).join(lists, [by, "_span"]).withColumn("_last", last).where(F.col("_last") >= length)
+    own = F.slice("_bars", F.col("_last") - (length - 1), length)
+    return found.select(*rows.columns, F.transform(own, lambda bar: F.array(*[bar[name] for name in FEATURES])).alias("seq"))
 
 
 def scaling_stats(sequences: DataFrame, seq: str = "seq") -> DataFrame:

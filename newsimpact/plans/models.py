@@ -184,8 +184,12 @@ def fit_multimodal(spark: SparkSession, root: str) -> tuple[str, PipelineModel]:
     """
     folder = run_folder(spark, "multimodal_model")
     flagship = flagship_table(spark, root).select("news_id", "symbol", "news_ts", "b0_ts", "text", "label")
-    with_prices = sequence_rows(spark, root, flagship, SEQUENCE_BARS).select("news_id", "news_ts", "text", "label", "seq")
-    train = _part(_split(with_prices, folder), "train")
+    # Rows are split before they carry their prices, which are most of their size.
+    priced = sequence_rows(spark, root, flagship, SEQUENCE_BARS).drop("seq")
+    split = _split(priced, f"{folder}/priced")
+    rows = _stored(sequence_rows(spark, root, split, SEQUENCE_BARS)
+                   .select("news_id", "news_ts", "text", "label", "seq", "split"), f"{folder}/rows")
+    train = _part(rows, "train")
     stats = sequences.collect_stats(sequences.scaling_stats(train))
     weights = metrics.class_weights(train, "label").select("label", "weight")
     # One row per label: a bounded table, broadcast to the training rows.

@@ -56,8 +56,7 @@ def sequence_rows(spark: SparkSession, root: str, rows: DataFrame | None = None,
                   length: int = SEQUENCE_BARS) -> DataFrame:
     """Flagship rows with the ``length`` hourly bars ending at their matched bar."""
     rows = rows if rows is not None else flagship_table(spark, root)
-    hist = sequences.bar_histories(hourly_bars(spark, root), length).withColumnRenamed("bar_ts", "b0_ts")
-    return rows.join(hist, ["symbol", "b0_ts"], "inner")
+    return sequences.with_histories(rows, hourly_bars(spark, root), length)
 
 
 def price_sequences(spark: SparkSession, root: str) -> DataFrame:

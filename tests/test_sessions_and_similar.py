@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsimpact.operators.sessions import expected_positions
 from newsimpact.operators.similar import most_similar
+from plan_metrics import fixed_plans, shuffled
 
 START = dt.datetime(2025, 1, 6)
 
@@ -55,23 +56,12 @@ def test_most_similar(spark, per_key):
     assert sorted((r.id, r["rank"], r.past, r.similarity) for r in got.collect()) == sorted(want)
 
 
-def shuffled_rows(plan):
-    """Rows that the exchanges of an executed plan have written."""
-    written = plan.metrics().get("shuffleRecordsWritten")
-    children = plan.children()
-    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
-
-
 def test_pairs_with_a_common_word_are_not_shuffled(spark):
     asked = spark.range(200).selectExpr("1 AS g", "id", "array('the', concat('a', id)) AS words")
     past = spark.range(3000).selectExpr("1 AS g", "id AS past", "array('the', concat('a', id)) AS words")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with fixed_plans(spark):
         found = most_similar(asked, past, "g", "id", "past", "words", [F.asc("past")])
-        rows = found._jdf.queryExecution().executedPlan()
+        plan = found._jdf.queryExecution().executedPlan()
         count = len(found.collect())
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert count == 200 * 5
-    assert 0 < shuffled_rows(rows) < 5 * (200 + 3000) + 2 * count
+    assert 0 < shuffled(plan, "shuffleRecordsWritten") < 5 * (200 + 3000) + 2 * count
