@@ -74,19 +74,28 @@ def _word_counts(words: list[str], output: str) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol=output)
 
 
+def text_features(words: list[str]) -> PipelineModel:
+    """Counts of ``words`` in ``text``, as ``features``."""
+    return PipelineModel(stages=[word_tokenizer(), _word_counts(words, "features")])
+
+
+def fit_directions(rows: DataFrame, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> PipelineModel:
+    """Multinomial regression of label on features."""
+    return Pipeline(stages=[LogisticRegression(family="multinomial", labelCol="label", featuresCol="features",
+                                               regParam=reg_param, maxIter=max_iter)]).fit(rows)
+
+
 def fit_text(rows: DataFrame, words: list[str] | None = None, reg_param: float = REG_PARAM,
              max_iter: int = MAX_ITER) -> PipelineModel:
     """Three-class direction model on text alone: word counts and multinomial regression.
 
     ``rows`` have news_id, text and label. The vocabulary is fitted on them unless given.
     """
+    counts = text_features(words or frequent_words(rows))
     # A fixed row order inside each partition fixes the order of the optimiser's sums, so a
     # refit on the same rows gives the same model on any cluster.
-    return Pipeline(stages=[
-        word_tokenizer(), _word_counts(words or frequent_words(rows), "features"),
-        LogisticRegression(family="multinomial", labelCol="label", featuresCol="features",
-                           regParam=reg_param, maxIter=max_iter),
-    ]).fit(rows.sortWithinPartitions("news_id"))
+    model = fit_directions(counts.transform(rows.sortWithinPartitions("news_id")), reg_param, max_iter)
+    return PipelineModel(stages=[*counts.stages, *model.stages])
 
 
 def fit_multimodal(rows: DataFrame, stats: list[tuple[str, float, float]], length: int,

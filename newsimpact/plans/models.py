@@ -111,16 +111,19 @@ def best_model_select(spark: SparkSession, root: str, step_iterations: int = STE
     folder = run_folder(spark, "model_select")
     train = _part(_split(labelled_texts(spark, root), folder), "train")
     inner = _stored(splits.temporal_split(train, "news_ts", "news_id", VALIDATION_SHARE), f"{folder}/inner")
-    fit_rows, checked = _part(inner, "train"), _part(inner, "test")
-    words, best, since_best = mops.frequent_words(fit_rows), None, 0
+    # All steps share the words of the rows they fit, so words are counted once.
+    counts = mops.text_features(mops.frequent_words(_part(inner, "train")))
+    counted = _stored(counts.transform(inner).select("news_id", "label", "features", "split"), f"{folder}/counted")
+    fit_rows, checked = _part(counted, "train").sortWithinPartitions("news_id"), _part(counted, "test")
+    best, since_best = None, 0
     for step in count(1):
-        model = mops.fit_text(fit_rows, words, max_iter=step * step_iterations)
+        model = mops.fit_directions(fit_rows, max_iter=step * step_iterations)
         scored = mops.class_probabilities(model, checked, ["label"]) \
             .select(F.col("label").alias("actual"), F.col("pred_label").alias("predicted"), "probabilities")
         found = _stored(metrics.cross_entropy(scored, None), f"{folder}/history/step={step}").first()
         if best is None or found["loss"] < best:
             best, since_best = found["loss"], 0
-            model.write().save(f"{folder}/models/{step}")
+            PipelineModel(stages=[*counts.stages, *model.stages]).write().save(f"{folder}/models/{step}")
         else:
             since_best += 1
         if since_best >= patience or found["loss"] is None:

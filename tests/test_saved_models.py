@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from newsimpact.plans import matching, models, scoring, signals
@@ -108,6 +109,13 @@ def test_best_step(spark, small_dir):
     assert len(rows) >= chosen[0] + 3 and min(losses[-3:]) >= min(losses[:-3]) and rows[-1].stopped
 
 
+def test_steps_share_counted_words(spark, small_dir, monkeypatch):
+    calls, transform = [], CountVectorizerModel._transform
+    monkeypatch.setattr(CountVectorizerModel, "_transform", lambda model, rows: calls.append(1) or transform(model, rows))
+    assert models.best_model_select(spark, small_dir, step_iterations=5).count() > 1
+    assert len(calls) == 1
+
+
 def test_evaluation_adds_up(spark, small_dir, trained):
     report = {r.row: r for r in models.train_and_evaluate(spark, small_dir).collect()}
     rows = trained[1].values()
