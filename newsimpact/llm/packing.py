@@ -16,76 +16,77 @@ documents of their own; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain, count
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from newsimpact.llm.subwords import Merges, split_plain
+from newsimpact.llm.subwords import PLAIN, Merges
 
 LENGTH = 4096
 END_ID = 2
-# Tokens of the documents that are packed together, and distinct words whose ids are remembered.
+# Tokens of the documents that are packed together.
 BLOCK_TOKENS = 1 << 20
-WORDS = 600_000
-# Characters of the texts whose new words are learned together.
-CHARACTERS = 1 << 22
+# Bytes of the texts whose words are encoded together.
+TEXT_BYTES = 1 << 24
+# Words that the tokenizer takes at once: it returns much more than the ids.
+TOGETHER = 10_000
 # Attention over a piece of this many tokens costs as much as everything that is linear in it.
 EVEN = 2048
-# Characters at which Python splits a text but the tokenizers' white-space pattern doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordIds:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     The tokenizer drops white space and never joins words, so a text's ids are those of its words
-    in a row, and most words of a corpus are seen again and again.
+    in a row. Most words of a corpus are seen again and again, so some megabytes of text are encoded
+    together, and each distinct word in them once.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.merges, self.known = Tokenizer.from_file(path), Merges(path), {}
+        self.tokenizer, self.merges = Tokenizer.from_file(path), Merges(path)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words: plain ones are merged together, the tokenizer takes the rest."""
-        parts = dict(zip(words, map(split_plain, words)))
-        ids = self.merges.encode(list({part for found in parts.values() if found for part in found}))
-        self.known.update((word, b"".join(map(ids.__getitem__, found))) for word, found in parts.items() if found)
-        if odd := [word for word, found in parts.items() if found is None]:
-            self.known.update(zip(odd, self.encode(odd)))
-
-    def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        some, size = [], 0
-        for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size >= CHARACTERS:
-                yield from self.together(some)
-                some, size = [], 0
-        yield from self.together(some)
-
-    def together(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of some texts, whose new words are learned in one go."""
-        split = [None if SEPARATORS.search(text) else text.split() for text in texts]
-        seen = set(chain.from_iterable(filter(None, split)))
-        new = seen.difference(self.known)
-        if len(self.known) + len(new) > WORDS:
-            self.known, new = {}, seen
-        if new:
-            self.learn(list(new))
-        for text, words in zip(texts, split):
-            yield self.encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+        return [np.array(e.ids, "<u4").tobytes() for start in range(0, len(texts), TOGETHER)
+                for e in self.tokenizer.encode_batch(texts[start:start + TOGETHER], add_special_tokens=False)]
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words: plain ones are merged together, the tokenizer takes the rest."""
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring(words, "<|"))
+        found, odd = self.merges.encode(pc.if_else(plain, words, "")), pc.invert(plain)
+        return pc.replace_with_mask(found, odd, pa.array(self.encode(words.filter(odd).to_pylist()), found.type))
+
+    def __call__(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_BYTES
+        starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from self.together(texts[start:end])
+
+    def together(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of some texts, whose distinct words are encoded in one go."""
+        # Only white space that every pattern takes for such; words that hold other kinds aren't plain.
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self.encode_words(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        data = ids.buffers()[2]
+        return (data[start:end].to_pybytes() for start, end in zip(ends, ends[1:]))
+
+
+@lru_cache(1)
+def word_ids(path: str) -> WordIds:
+    """Kept by each Python worker, so that its next task need not load the vocabulary again."""
+    return WordIds(path)
 
 
 def balance(lengths: list[int], rooms: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -126,7 +127,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = WordIds(tokenizer), count(TaskContext.get().partitionId() << 32)
+        encode, sequence = word_ids(tokenizer), count(TaskContext.get().partitionId() << 32)
         # A piece: key, start, ids, tokens of its document.
         block: list[tuple] = []
         tokens = 0
@@ -153,7 +154,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
             if out is None:
                 out = pa.schema([pa.field(key, batch.schema.field(0).type)]
                                 + [pa.field(n, pa.binary() if n == "ids" else pa.int64()) for n in names])
-            for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 block.append((name, 0, ids + end, len(ids) // 4 + 1))
                 tokens += len(ids) // 4 + 1
                 if tokens >= BLOCK_TOKENS:

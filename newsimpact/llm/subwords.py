@@ -1,26 +1,24 @@
 """Byte-pair ids of many words at once.
 
-Most of a tokenizer's time goes into merging the symbols of words it hasn't seen. Here words of
-equal length are rows of one array and every step merges the best pair of each row, so the cost
-of a step is shared by thousands of words. The ids are those of the tokenizer itself, which
-still encodes every word outside plain Latin text.
+`tokenizers` also normalises every text and keeps track of positions, which plain words don't need.
+They are joined into one text instead and merged by `tiktoken`, which does nothing else. The ids are
+the same; words outside plain Latin text are left to `tokenizers`.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Words whose lower case and split are the same by Python's rules and the tokenizer's.
-PLAIN = re.compile("[!-~À-ÿ]+")
-# How the vocabulary's own pattern splits such a word in lower case.
-PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-LONGEST = 32
-ROWS = 8192
-NONE = np.iinfo(np.int64).max
+# Words whose lower case and split are the same by Python's rules and the tokenizer's. Longer ones
+# are rare, and `tokenizers` merges them in fewer steps.
+PLAIN = "^[!-~À-ÿ]{1,64}$"
+# How the vocabulary's own pattern splits such words in lower case.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+")
 
 
 def byte_names() -> list[str]:
@@ -32,72 +30,34 @@ def byte_names() -> list[str]:
 
 
 class Merges:
-    """The merge table of a byte-level vocabulary that marks word ends."""
+    """The merge table of a byte-level vocabulary that marks word ends.
+
+    A space stands for the mark: merging it to the byte before it comes first, as every word starts
+    with its last byte marked. `tiktoken` merges any two neighbours that make up an entry, the table only
+    the two it names. Both agree when each entry is what the table makes of its bytes, as in any
+    table learned from text.
+    """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
+
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        ids, end = model["vocab"], model["end_of_word_suffix"]
-        self.size = len(ids)
-        self.inner = np.array([ids[c] for c in byte_names()])
-        self.final = np.array([ids[c + end] for c in byte_names()])
-        keys = np.array([ids[a] * (self.size + 1) + ids[b] for a, b in model["merges"]])
-        order = np.argsort(keys)
-        # A merge's rank and result share one number, so that the least number is the best merge.
-        made = np.array([ids[a + b] for a, b in model["merges"]])
-        self.keys, self.values = keys[order], (np.arange(len(keys)) * self.size + made)[order]
-
-    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * (self.size + 1) + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.values[at], NONE)
-
-    def merge(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words given as rows of bytes, all of one length, in a row, and their number a word."""
-        n, width = words.shape
-        # A column more on either side, so that every symbol has neighbours; no merge holds theirs.
-        step = width + 2
-        ids = np.full((n, step), self.size)
-        ids[:, 1:-1] = self.inner[words]
-        ids[:, -2] = self.final[words[:, -1]]
-        best = np.full((n, step), NONE)
-        best[:, 1:-2] = self.find(ids[:, 1:-2], ids[:, 2:-1])
-        alive = np.zeros((n, step), bool)
-        alive[:, 1:-1] = True
-        flat, ranks, present = ids.ravel(), best.ravel(), alive.ravel()
-        after, before = np.arange(1, n * step + 1), np.arange(-1, n * step - 1)
-        rows = np.arange(n)
-        while len(rows):
-            at = best[rows].argmin(axis=1) + rows * step
-            value = ranks[at]
-            going = value != NONE
-            rows, at, value = rows[going], at[going], value[going]
-            gone = after[at]
-            right, left = after[gone], before[at]
-            flat[at], ranks[gone], present[gone] = value % self.size, NONE, False
-            after[at], before[right] = right, at
-            ranks[at], ranks[left] = self.find(flat[at], flat[right]), self.find(flat[left], flat[at])
-        return flat[present], alive.sum(axis=1)
-
-    def encode(self, parts: list[bytes]) -> dict[bytes, bytes]:
-        """Little-endian unsigned 32-bit ids of every part; none is empty."""
-        by_length, found = defaultdict(list), {}
-        for part in parts:
-            by_length[len(part)].append(part)
-        for length, same in by_length.items():
-            for start in range(0, len(same), ROWS):
-                some = same[start:start + ROWS]
-                ids, sizes = self.merge(np.frombuffer(b"".join(some), np.uint8).reshape(-1, length))
-                data = ids.astype("<u4").tobytes()
-                ends = (np.cumsum(sizes) * 4).tolist()
-                found.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
-        return found
-
-
-def split_plain(word: str) -> list[bytes] | None:
-    """The parts of a word that are merged on their own; None if the tokenizer has to split it."""
-    if len(word) <= LONGEST and word.isascii() and word.isalpha():
-        return [word.lower().encode()]
-    if len(word) > LONGEST or "<|" in word or not PLAIN.fullmatch(word):
-        return None
-    return [part.encode() for part in PARTS.findall(word.lower())]
+        end, names = model["end_of_word_suffix"], byte_names()
+        made = {name: bytes([b]) for b, name in enumerate(names)}
+        made |= {name + end: bytes([b]) + b" " for b, name in enumerate(names)}
+        for left, right in model["merges"]:
+            made.setdefault(left + right, made[left] + made[right])
+        self.ids = np.array([model["vocab"][name] for name in made], "<u4")
+        self.encoding = Encoding("words", pat_str=r"[^ \n]+ |\n", special_tokens={},
+                                 mergeable_ranks={data: rank for rank, data in enumerate(made.values())})
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Little-endian unsigned 32-bit ids of every word, none for an empty one."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py() + "\n"
+        ranks = self.encoding.encode_to_numpy(PARTS.sub(r"\g<0> ", lines.lower()))
+        # Bytes come first in the table, so a line's end has its own number.
+        ends = ranks == ord("\n")
+        offsets = np.append(0, np.flatnonzero(ends)[:len(words)] - np.arange(len(words))) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(words),
+                                     [None, pa.py_buffer(offsets), pa.py_buffer(self.ids[ranks[~ends]])])

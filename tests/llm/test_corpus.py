@@ -3,6 +3,7 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import cProfile
 import os
 import random
 import re
@@ -177,6 +178,15 @@ def test_word_ids_are_the_tokenizers():
     assert list(encode(texts)) == encode.encode([t or "" for t in texts])
 
 
+def test_plain_words_are_encoded_together():
+    encode = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text, profile = " ".join(words(5000, 6)), cProfile.Profile()
+    got = profile.runcall(lambda: list(encode([text, None, text])))
+    assert got == encode.encode([text, "", text])
+    # No Python call for each word, which would cost more than merging it.
+    assert sum(entry.callcount for entry in profile.getstats()) < 1000
+
+
 def test_packing_covers_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
