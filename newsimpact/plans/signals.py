@@ -137,7 +137,8 @@ def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
     # Compared with the borders themselves, as p * 10 could round up to the next one.
     above = [(F.col("p") >= k / CALIBRATION_BUCKETS).cast("int") for k in range(1, CALIBRATION_BUCKETS)]
     return each.groupBy("model", "class", sum(above, F.lit(0)).alias("bucket")).agg(
-        F.count("*").alias("n"), F.avg("p").alias("mean_p"),
+        # Added as decimals, so that the mean doesn't depend on the order of the rows.
+        F.count("*").alias("n"), (F.sum(F.col("p").cast("decimal(38,20)")).cast("double") / F.count("*")).alias("mean_p"),
         F.avg((F.col("actual") == F.col("class")).cast("double")).alias("actual_share"))
 
 
