subword_encode: find all pieces of a text with one pattern

Symptom: subword_encode spent 965 JVM CPU seconds and 20 GC seconds per input GB (300,000 lines).
Evidence: Its plan has no shuffle and no Python; nearly all the time went to one projection that cut out and looked up every length at every position of every word.
Fix: Piece tables of up to 5,000 pieces become one pattern that finds the longest pieces of a whole text in a single pass, so only pieces that are there get looked up. Larger tables keep the search by length, which was cheaper for them. Ids and masks are the same as before.
Effect: at 1 GB of input CPU 850 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 90 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4068 -> 1766 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 176 -> 63 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 824 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 83 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,9 @@ worker. A lexicon beyond a stated size is joined with the words instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ NUM_WORDS = 5000
 MAX_WORD_CHARS = 100
 # Lexicon entries that may travel with a plan.
 LEXICON_ROWS = 200_000
+# Piece tables up to this size are searched by one pattern, which Spark compares with the last one for
+# every text. With more pieces that costs more than it saves.
+PATTERN_PIECES = 5_000
 
 
 # ---------------------------------------------------------------- polarity
@@ -129,12 +134,58 @@ def pad_sequence(ids: Column, maxlen: int, padding: str = "post", truncating: st
 
 # ---------------------------------------------------------------- subwords
 
-def piece_lookup(word_pieces: DataFrame) -> tuple[Callable[[Column], Column], dict, int]:
-    """A function from a piece column to its id, the special ids and the longest piece length."""
+def piece_lookup(word_pieces: DataFrame, most: int = PATTERN_PIECES) -> tuple[Callable[[Column], Column], dict]:
+    """A function from an array of words to the ids of all their pieces, and the special ids.
+
+    A word's pieces are the longest that match, from its start on; a word that they cannot cover, or
+    of more than 100 characters, is one unknown id. Tables of more than ``most`` pieces are searched
+    by trying every length at every position instead of by a pattern.
+    """
     rows = word_pieces.select("piece", "piece_id").where(F.col("piece").isNotNull()).collect()
     ids = {r["piece"]: int(r["piece_id"]) for r in rows}
     special = {p: ids[p] for p in ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]") if p in ids}
-    return lookup(ids, "bigint"), special, max(map(len, ids), default=1)
+    if len(ids) <= most:
+        return _by_pattern(ids, special["[UNK]"]), special
+    piece_id, longest = lookup(ids, "bigint"), max(map(len, ids))
+    return lambda words: F.flatten(F.transform(words, lambda w: _encode_word(w, piece_id, special["[UNK]"], longest))), special
+
+
+def _longest_of(pieces: Iterable[str]) -> str:
+    """A pattern for the longest of ``pieces`` that the text goes on with; it shares their common beginnings."""
+    rests = defaultdict(list)
+    for piece in pieces:
+        rests[piece[:1]].append(piece[1:])
+    if not rests:
+        return "(?!)"
+    ends = rests.pop("", None)
+    # Branches are tried in order, so those with the most pieces come first.
+    branches = [re.escape(char) + _longest_of(rest) for char, rest in sorted(rests.items(), key=lambda r: -len(r[1]))]
+    return f"(?:{'|'.join(branches)})" + ("?" if ends else "") if branches else ""
+
+
+def _by_pattern(ids: dict[str, int], unknown: int) -> Callable[[Column], Column]:
+    """Finds the pieces of all words in one pass over the words joined by spaces.
+
+    Pieces that start a word are found, and looked up, with the space before them.
+    """
+    usable = [p for p in ids if 0 < len(p.removeprefix("##")) <= MAX_WORD_CHARS and " " not in p]
+    starts = [p for p in usable if not p.startswith("##")]
+    later = [p[2:] for p in usable if p.startswith("##")]
+    more = f"(?>{_longest_of(later)})"
+    pattern = "|".join([
+        # The start of a word that is short enough and that further pieces cover to its end.
+        f" (?![^ ]{{{MAX_WORD_CHARS + 1}}})(?>{_longest_of(starts)})(?={more}*+(?![^ ]))",
+        # The next piece of such a word.
+        rf"\G{more}",
+        # Any other word as a whole.
+        " [^ ]+"])
+    piece_id = lookup({f" {p}": ids[p] for p in starts} | {p: ids[f"##{p}"] for p in later}, "bigint")
+
+    def encode(words: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " ")), F.lit(pattern), F.lit(0))
+        return F.transform(found, lambda p: F.coalesce(piece_id(p), F.lit(unknown).cast("bigint")))
+
+    return encode
 
 
 def _encode_word(word: Column, piece_id: Callable[[Column], Column], unknown: int, longest: int) -> Column:
@@ -173,15 +224,13 @@ def _encode_word(word: Column, piece_id: Callable[[Column], Column], unknown: in
     return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step, finish)
 
 
-def subword_encode(texts: DataFrame, text: str, piece_id: Callable[[Column], Column], special: dict, longest: int,
+def subword_encode(texts: DataFrame, text: str, piece_ids: Callable[[Column], Column], special: dict,
                    max_length: int = 128) -> DataFrame:
     """Adds ``input_ids`` and ``attention_mask`` of fixed length: [CLS] pieces [SEP], then [PAD].
 
     The piece ids are computed once into a column and both outputs are read from it.
     """
-    words = subword_pre_tokens(F.col(text))
-    chosen = F.flatten(F.transform(words, lambda w: _encode_word(w, piece_id, special["[UNK]"], longest)))
-    body = F.slice(chosen, 1, max_length - 2)
+    body = F.slice(piece_ids(subword_pre_tokens(F.col(text))), 1, max_length - 2)
     seq = F.concat(F.array(F.lit(special["[CLS]"]).cast("bigint")), body,
                    F.array(F.lit(special["[SEP]"]).cast("bigint")))
     with_seq = texts.withColumn("_seq", seq).withColumn("_real", F.size("_seq"))

@@ -57,6 +57,6 @@ def pad_tokens(spark: SparkSession, root: str, maxlen: int = SEQUENCE_LENGTH) ->
 
 def subword_encode(spark: SparkSession, root: str, max_length: int = SUBWORD_LENGTH) -> DataFrame:
     """Subword ids and attention mask of length 128 for every line, from the piece table."""
-    piece_id, special, longest = textops.piece_lookup(load(spark, root, "word_pieces", ["piece_id", "piece"]))
-    encoded = textops.subword_encode(_all_lines(spark, root), "text", piece_id, special, longest, max_length)
+    piece_ids, special = textops.piece_lookup(load(spark, root, "word_pieces", ["piece_id", "piece"]))
+    encoded = textops.subword_encode(_all_lines(spark, root), "text", piece_ids, special, max_length)
     return encoded.select("line_no", "input_ids", "attention_mask")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 
 import pytest
@@ -131,6 +132,30 @@ def test_large_piece_tables_encode_like_small_ones(spark):
     assert encoded(many)[0] == [2, 4, 5, 6, 7, 8, 1, 3, 0, 0]
 
 
+def test_pieces_by_pattern_equal_those_by_length(spark):
+    """Both searches give the pieces of a step-by-step encoder, whatever characters pieces and words hold."""
+    pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "a", "ab", "abc", "b", "##b", "##ba", "##c", "##cab", "##a\U0001f4c8", "é",
+              "##é", "#", "##", "", " ", "a b", "## c", "##-", "-", ".", "$", "\\", "(", "[", "^", "##^", "\U0001f4c8",
+              "a" * 101, "##" + "c" * 99, "##" + "c" * 100, "A"]
+    ids = {p: i for i, p in enumerate(pieces)}
+    table = spark.createDataFrame([*((i, p) for p, i in ids.items()), (99, None)], "piece_id long, piece string")
+    # Made-up texts: random runs of the characters above, white space and a letter that no piece has.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aaabbbcccé#-.$\\([^A\U0001f4c8x \n\u00a0\x1c", k=rng.randrange(60))) for _ in range(400)]
+    texts += ["a" + "c" * 99, "a" + "c" * 100, "a" * 100, "a" * 101, "abcab-c a b", "\n", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
+
+    def encoded(**limit):
+        piece_ids, special = textops.piece_lookup(table, **limit)
+        return {r["k"]: r["input_ids"] for r in textops.subword_encode(rows, "text", piece_ids, special, 60).collect()}
+
+    by_pattern = encoded()
+    assert by_pattern == encoded(most=0)
+    for k, text in enumerate(texts):
+        body = [ids[p] for w in _pre_tokens(text or "") for p in _wordpiece(w, ids)][:58]
+        assert by_pattern[k] == [2, *body, 3] + [0] * (58 - len(body)), text
+
+
 def test_lookup_finds_every_entry(spark):
     entries = {"": 0, "é": 1, 'a"b\\': 2, **{f"w{i}": i for i in range(3, 5000)}}
     keys = spark.createDataFrame([(k,) for k in [*entries, "none", None]], "k string")
