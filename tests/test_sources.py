@@ -42,6 +42,21 @@ def test_prices_csv_any_spelling(spark, tmp_path):
                    ("B", "1d", dt.datetime(2025, 1, 6), 1.0, 2.0, 0.5, 1.0, None)]
 
 
+def test_csv_files_are_found_without_a_job(spark, tmp_path):
+    names = ["a b.csv", "p%20q.csv", "x#y.csv", "é+円.csv", "k=1/in.csv"]
+    (tmp_path / "k=1").mkdir()
+    for k, name in enumerate(names):
+        (tmp_path / name).write_text(f"title,line_no\nx,{k}\n" if k % 2 else f"line_no,title\n{k},x\n", encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("")
+    spark.sparkContext.setJobGroup("find csv files", "")
+    try:
+        lines = csv_src.read_news_csv(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("find csv files")
+    assert sorted((r.line_no, r.title) for r in lines.collect()) == [(k, "x") for k in range(len(names))]
+
+
 def test_dates_name_the_right_weekday(spark):
     times = ["Mon, 03 Feb 2025 14:05:00 GMT", "Tue, 03 Feb 2025 14:05:00 GMT", "Mon, 3 Feb 2025 14:05:00 GMT", "Wed, 31 Dec 1969 23:00:00 GMT"]
     rows = spark.createDataFrame(list(enumerate(times)), "line_no long, published_at string")
