@@ -57,6 +57,16 @@ def test_csv_files_are_found_without_a_job(spark, tmp_path):
     assert sorted((r.line_no, r.title) for r in lines.collect()) == [(k, "x") for k in range(len(names))]
 
 
+def test_csv_reads_nothing_but_its_files(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    none = csv_src.read_news_csv(spark, str(tmp_path))
+    assert none.collect() == []
+    (tmp_path / "a.csv").write_text("line_no,title\n1,x\n")
+    one = csv_src.read_news_csv(spark, str(tmp_path))
+    assert one.schema == none.schema and [(r.line_no, r.title, r.url) for r in one.collect()] == [(1, "x", None)]
+    assert one._jdf.rdd().getNumPartitions() == 1
+
+
 def test_dates_name_the_right_weekday(spark):
     times = ["Mon, 03 Feb 2025 14:05:00 GMT", "Tue, 03 Feb 2025 14:05:00 GMT", "Mon, 3 Feb 2025 14:05:00 GMT", "Wed, 31 Dec 1969 23:00:00 GMT"]
     rows = spark.createDataFrame(list(enumerate(times)), "line_no long, published_at string")
